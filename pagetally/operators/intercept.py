@@ -128,22 +128,27 @@ def dynamic_keyword_intercept(
     return labelled.filter("hit").drop("hit")
 
 
-def intercept_feed(hits: DataFrame, updates: DataFrame) -> DataFrame:
-    """One feed of hits and one acknowledgement per update row.
+def hit_rows(hits: DataFrame) -> DataFrame:
+    """Hits as feed rows: kind 'hit', ref_id = message id, ts, keyword, text."""
+    return hits.select(F.lit("hit").alias("kind"), F.col("id").alias("ref_id"), "ts", "keyword", "text")
 
-    Columns: kind ('hit' or 'ack'), ref_id, ts, keyword, text.
-    """
-    hit_rows = hits.select(
-        F.lit("hit").alias("kind"), F.col("id").alias("ref_id"), "ts", "keyword", "text"
-    )
-    acks = updates.select(
+
+def ack_rows(updates: DataFrame) -> DataFrame:
+    """One acknowledgement per update row: kind 'ack', ref_id = seq, ts, keyword."""
+    return updates.select(
         F.lit("ack").alias("kind"),
         F.col("seq").alias("ref_id"),
         "ts",
         "keyword",
         F.lit(None).cast("string").alias("text"),
     )
-    return hit_rows.unionByName(acks)
+
+
+def intercept_feed(hits: DataFrame, updates: DataFrame) -> DataFrame:
+    """One feed of hits and one acknowledgement per update row, even when the
+    keyword is unchanged. Columns: kind ('hit' or 'ack'), ref_id, ts, keyword, text.
+    """
+    return hit_rows(hits).unionByName(ack_rows(updates))
 
 
 def keyword_periods(

@@ -29,15 +29,25 @@ def string_struct(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in dict.fromkeys(fields)])
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
-    """Parse text as one JSON object; returns struct of string fields, or NULL.
-
-    NULL means the text is NULL or not exactly one JSON object.
-    """
-    parsed = F.from_json(
+def parse_array(text: Column, fields: list[str]) -> Column:
+    """from_json of '[' + text + ']' as an array of string structs (see module doc)."""
+    return F.from_json(
         F.concat(F.lit("["), text, F.lit("]")),
         T.ArrayType(string_struct(fields)),
         STRICT_JSON_OPTIONS,
     )
+
+
+def single_object(text: Column, parsed: Column) -> Column:
+    """The one object of ``parsed`` (from ``parse_array``) when text is exactly
+    one JSON object, else NULL. Reference ``parsed`` as a column computed in an
+    earlier projection so the parse runs once per row."""
     return F.when(text.rlike(_OBJECT_SHAPE) & (F.size(parsed) == 1), parsed.getItem(0))
 
+
+def parse_object(text: Column, fields: list[str]) -> Column:
+    """Parse text as one JSON object; returns struct of string fields, or NULL.
+
+    NULL means the text is NULL or not exactly one JSON object.
+    """
+    return single_object(text, parse_array(text, fields))

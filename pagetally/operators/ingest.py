@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions.json import parse_object
+from pagetally.functions.json import parse_array, single_object
 from pagetally.functions.text import strict_int, strict_long, strip_whitespace, utf8_text
 from pagetally.functions.time import millis_to_timestamp
 from pagetally.schemas import EVENT_FIELDS, POSITIONAL_FIELDS, RECORD_KEY
-from pagetally.sources.logs import distinct_records
 
 MALFORMED = "malformed"
 MISSING_TIME = "missing_time"
@@ -41,6 +40,36 @@ SCREEN_EVENT_COLUMNS = [
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "arrival_time", "value", "reason"]
 
 
+def spread_small_input(log: DataFrame, keys: list[str] = RECORD_KEY) -> DataFrame:
+    """Hash-partition a batch input by record key when it has fewer splits than cores.
+
+    A log archived as one small file (one row group) is one input split, and
+    the parse would run in one task. Spreading it by record key lets the
+    parse use every core, and the later de-duplication, grouped on the same
+    key, reuses this partitioning instead of shuffling again. Inputs that
+    already have enough splits (any large archive) are left alone, so the
+    only shuffle they pay is the de-duplication of parsed, narrow rows.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores, *keys)
+
+
+def evaluate_once(parsed: DataFrame) -> DataFrame:
+    """Keep filters on parsed columns from being pushed into the parse.
+
+    Catalyst pushes a filter below a projection by substituting each alias
+    with its expression, so a later ``reason IS NULL AND point_type = ...``
+    would re-run the JSON parse once per reference. Passing the row through a
+    one-element ``inline`` generator stops that: filters over generated
+    columns stay above the generator, so the parse runs once per record.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+
+
 def parse_json_events(log: DataFrame) -> DataFrame:
     """Parse every record of a JSON event log; one row per input row.
 
@@ -48,14 +77,17 @@ def parse_json_events(log: DataFrame) -> DataFrame:
     text) and ``reason`` (NULL for a good record, else malformed, missing_time
     or bad_time). Copies are not removed here.
     """
-    text = utf8_text(F.col("value"))
-    staged = log.select(
+    staged = spread_small_input(log).select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_time"),
-        text.alias("value"),
-        parse_object(text, EVENT_FIELDS).alias("_obj"),
+        utf8_text(F.col("value")).alias("value"),
+    )
+    staged = staged.withColumn("_arr", parse_array(F.col("value"), EVENT_FIELDS))
+    staged = staged.select(
+        "topic", "partition", "offset", "arrival_time", "value",
+        single_object(F.col("value"), F.col("_arr")).alias("_obj"),
     )
     rt_text = F.col("_obj.request_time")
     rt = strict_long(rt_text)
@@ -67,41 +99,58 @@ def parse_json_events(log: DataFrame) -> DataFrame:
     fields = [
         (rt if f == "request_time" else F.col(f"_obj.{f}")).alias(f) for f in EVENT_FIELDS
     ]
-    return staged.select(
-        "topic",
-        "partition",
-        "offset",
-        "arrival_time",
-        *fields,
-        millis_to_timestamp(rt).alias("event_time"),
-        "value",
-        reason.alias("reason"),
+    return evaluate_once(
+        staged.select(
+            "topic",
+            "partition",
+            "offset",
+            "arrival_time",
+            *fields,
+            millis_to_timestamp(rt).alias("event_time"),
+            "value",
+            reason.alias("reason"),
+        )
     )
 
 
-def ingest_json_events(log: DataFrame) -> DataFrame:
+def good_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct good records of a parsed log, with the requested columns.
+
+    Exact copies share (topic, partition, offset) and every parsed value, so
+    a hash ``distinct`` over the key and the requested columns keeps one of
+    each. It aggregates map-side, and filters on those columns (a report's
+    point_type test, say) are pushed below it by the optimizer.
+    """
+    keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
+    rows = parsed.filter(F.col("reason").isNull()).select(*keep).distinct()
+    return rows.select(*columns)
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Distinct rejected records of a parsed log: QUARANTINE_COLUMNS."""
+    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
+
+
+def ingest_json_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Good rows of a JSON event log: the typed 22-field event table.
 
     One row per distinct record (topic, partition, offset) whose value is one
     JSON object with a valid request_time; the same value at another offset
-    is another row.
+    is another row. ``columns`` limits the output (and the de-duplication) to
+    the columns a report needs.
     """
-    parsed = distinct_records(parse_json_events(log))
-    return parsed.filter(F.col("reason").isNull()).select(*APP_EVENT_COLUMNS)
+    return good_rows(parse_json_events(log), columns or APP_EVENT_COLUMNS)
 
 
 def quarantine_json_events(log: DataFrame) -> DataFrame:
     """Distinct records of a JSON event log that cannot become events, with reason."""
-    parsed = distinct_records(parse_json_events(log))
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rejected_rows(parse_json_events(log))
 
 
 def split_json_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, rejects) from one parse of the log."""
-    parsed = distinct_records(parse_json_events(log))
-    good = parsed.filter(F.col("reason").isNull()).select(*APP_EVENT_COLUMNS)
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return good, bad
+    parsed = parse_json_events(log)
+    return good_rows(parsed, APP_EVENT_COLUMNS), rejected_rows(parsed)
 
 
 def _part_value(part):
@@ -126,7 +175,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
     trimmed = strip_whitespace(text)
     braced = trimmed.rlike(r"(?s)^\{.*\}$")
     inner = F.when(braced, F.substring(trimmed, 2, F.length(trimmed) - 2))
-    staged = log.select(
+    staged = spread_small_input(log).select(
         "topic",
         "partition",
         "offset",
@@ -154,7 +203,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
         "click": strict_int(values[4]),
         "request_time": rt,
     }
-    return staged.select(
+    return evaluate_once(staged.select(
         "topic",
         "partition",
         "offset",
@@ -163,26 +212,22 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
         millis_to_timestamp(rt).alias("event_time"),
         "value",
         reason.alias("reason"),
-    )
+    ))
 
 
-def ingest_positional_events(log: DataFrame) -> DataFrame:
+def ingest_positional_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Good rows of a positional log: the six-field event table with event time."""
-    parsed = distinct_records(parse_positional_events(log))
-    return parsed.filter(F.col("reason").isNull()).select(*SCREEN_EVENT_COLUMNS)
+    return good_rows(parse_positional_events(log), columns or SCREEN_EVENT_COLUMNS)
 
 
 def quarantine_positional_events(log: DataFrame) -> DataFrame:
     """Distinct records of a positional log that cannot become events, with reason."""
-    parsed = distinct_records(parse_positional_events(log))
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rejected_rows(parse_positional_events(log))
 
 
 def split_positional_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = distinct_records(parse_positional_events(log))
-    good = parsed.filter(F.col("reason").isNull()).select(*SCREEN_EVENT_COLUMNS)
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return good, bad
+    parsed = parse_positional_events(log)
+    return good_rows(parsed, SCREEN_EVENT_COLUMNS), rejected_rows(parsed)
 
 
 def quarantine_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,30 +248,28 @@ def declared_table(
     an integer). Columns: topic, partition, offset, arrival_time, fields...
     """
     fields = [f.strip() for f in fields]
-    text = utf8_text(F.col("value"))
-    obj = parse_object(text, fields)
     types = [t.strip().lower() for t in types] if types else ["string"] * len(fields)
+    staged = spread_small_input(log).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"),
+        utf8_text(F.col("value")).alias("_text"),
+    )
+    staged = staged.withColumn("_arr", parse_array(F.col("_text"), fields))
+    staged = staged.select(
+        "topic", "partition", "offset", "arrival_time", single_object(F.col("_text"), F.col("_arr")).alias("_obj")
+    )
     cols = []
     for name, kind in zip(fields, types + ["string"] * (len(fields) - len(types))):
-        value = obj.getField(name)
+        value = F.col("_obj").getField(name)
         cols.append((strict_long(value) if kind == "long" else value).alias(name))
-    staged = log.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival_time"),
-        obj.isNotNull().alias("_is_object"),
-        *cols,
-    )
-    return (
-        distinct_records(staged)
-        .filter(F.col("_is_object"))
-        .select("topic", "partition", "offset", "arrival_time", *fields)
-    )
+    out = staged.filter(F.col("_obj").isNotNull()).select("topic", "partition", "offset", "arrival_time", *cols)
+    return out.distinct()
 
 
 __all__ = [
     "RECORD_KEY",
+    "spread_small_input",
+    "good_rows",
+    "rejected_rows",
     "parse_json_events",
     "ingest_json_events",
     "quarantine_json_events",

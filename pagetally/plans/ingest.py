@@ -18,7 +18,7 @@ from pagetally.operators.ingest import (
 )
 from pagetally.plans.inputs import app_events, app_log, screen_log
 from pagetally.schemas import DECLARED_FIELDS
-from pagetally.sources.logs import distinct_records, replay_from_offsets, replay_from_time, value_text
+from pagetally.sources.logs import replay_from_offsets, replay_from_time, value_text
 
 
 def land_app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("app_log", parse_json_events(app_log(spark, tables_dir))),
         ("screen_log", parse_positional_events(screen_log(spark, tables_dir))),
     ):
-        by_reason = distinct_records(parsed.select("topic", "partition", "offset", "reason")).groupBy(
+        by_reason = parsed.select("topic", "partition", "offset", "reason").distinct().groupBy(
             "reason"
         ).agg(F.count(F.lit(1)).alias("n_rejected"))
         parts.append(
@@ -69,7 +69,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record's value as text, unparsed (batch read of the log)."""
-    return value_text(distinct_records(app_log(spark, tables_dir)))
+    return value_text(app_log(spark, tables_dir)).distinct()
 
 
 def replay_app_log_from_offsets(
@@ -100,9 +100,7 @@ def drop_anonymous_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events labelled 'screen', 'event' or NULL by point type."""
-    return clean.route_events(app_events(spark, tables_dir)).select(
-        "topic", "partition", "offset", "point_type", "route"
-    )
+    return clean.route_events(app_events(spark, tables_dir, ["topic", "partition", "offset", "point_type"]))
 
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,20 @@ def screen_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "screen_log")
 
 
-def app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good rows of the landed JSON log."""
-    return ingest_json_events(app_log(spark, tables_dir))
+# Columns the traffic reports read from landed JSON events.
+TRAFFIC_COLUMNS = ["category", "title", "point_type", "event_time", "user_id"]
+# Columns the traffic reports read from landed positional events.
+SCREEN_TRAFFIC_COLUMNS = ["page", "title", "point_type", "event_time", "user_id"]
 
 
-def screen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good rows of the landed positional log."""
-    return ingest_positional_events(screen_log(spark, tables_dir))
+def app_events(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Good rows of the landed JSON log, limited to ``columns`` when given."""
+    return ingest_json_events(app_log(spark, tables_dir), columns)
+
+
+def screen_events(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Good rows of the landed positional log, limited to ``columns`` when given."""
+    return ingest_positional_events(screen_log(spark, tables_dir), columns)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

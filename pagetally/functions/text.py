@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 # separator except the no-break spaces, plus U+0009..U+000D and U+001C..U+001F.
 WHITESPACE_CLASS = r"\p{javaWhitespace}"
 
+# The same white space as characters, for btrim: U+0009..U+000D, U+001C..U+001F,
+# space, U+1680, U+2000..U+2006, U+2008..U+200A, U+2028, U+2029, U+205F, U+3000.
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x20))
+    + " \u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x2007))
+    + "".join(chr(c) for c in range(0x2008, 0x200B))
+    + "\u2028\u2029\u205f\u3000"
+)
+
 _DIGITS = r"^-?[0-9]+$"
 
 
@@ -24,8 +35,8 @@ def has_visible_char(text: Column) -> Column:
 
 
 def strip_whitespace(text: Column) -> Column:
-    """Trim leading and trailing white space (see WHITESPACE_CLASS)."""
-    return F.regexp_replace(text, r"^" + WHITESPACE_CLASS + r"+|" + WHITESPACE_CLASS + r"+$", "")
+    """Trim leading and trailing white space (see WHITESPACE_CHARS)."""
+    return F.btrim(text, F.lit(WHITESPACE_CHARS))
 
 
 def strict_long(text: Column) -> Column:

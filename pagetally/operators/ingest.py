@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.json import parse_array, single_object
-from pagetally.functions.text import strict_int, strict_long, strip_whitespace, utf8_text
+from pagetally.functions.text import WHITESPACE_CHARS, strict_int, strict_long, utf8_text
 from pagetally.functions.time import millis_to_timestamp
 from pagetally.schemas import EVENT_FIELDS, POSITIONAL_FIELDS, RECORD_KEY
 
@@ -75,7 +75,8 @@ def parse_json_events(log: DataFrame) -> DataFrame:
 
     Columns: the event columns of ``APP_EVENT_COLUMNS`` plus ``value`` (UTF-8
     text) and ``reason`` (NULL for a good record, else malformed, missing_time
-    or bad_time). Copies are not removed here.
+    or bad_time). Copies are not removed here. Select rows with ``good_rows``
+    or ``rejected_rows``, which fence the parse so it runs once per record.
     """
     staged = spread_small_input(log).select(
         "topic",
@@ -99,17 +100,15 @@ def parse_json_events(log: DataFrame) -> DataFrame:
     fields = [
         (rt if f == "request_time" else F.col(f"_obj.{f}")).alias(f) for f in EVENT_FIELDS
     ]
-    return evaluate_once(
-        staged.select(
-            "topic",
-            "partition",
-            "offset",
-            "arrival_time",
-            *fields,
-            millis_to_timestamp(rt).alias("event_time"),
-            "value",
-            reason.alias("reason"),
-        )
+    return staged.select(
+        "topic",
+        "partition",
+        "offset",
+        "arrival_time",
+        *fields,
+        millis_to_timestamp(rt).alias("event_time"),
+        "value",
+        reason.alias("reason"),
     )
 
 
@@ -122,13 +121,15 @@ def good_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     point_type test, say) are pushed below it by the optimizer.
     """
     keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
-    rows = parsed.filter(F.col("reason").isNull()).select(*keep).distinct()
+    fenced = evaluate_once(parsed.select(*keep, "reason"))
+    rows = fenced.filter(F.col("reason").isNull()).drop("reason").distinct()
     return rows.select(*columns)
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Distinct rejected records of a parsed log: QUARANTINE_COLUMNS."""
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
+    fenced = evaluate_once(parsed.select(*QUARANTINE_COLUMNS))
+    return fenced.filter(F.col("reason").isNotNull()).distinct()
 
 
 def ingest_json_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -156,10 +157,9 @@ def split_json_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _part_value(part):
     """Value of a 'key:value' part: text after the first ':', trimmed, one pair
     of enclosing double quotes removed; bare lower-case null is NULL."""
-    raw = strip_whitespace(F.regexp_extract(part, r"(?s)^[^:]*:(.*)$", 1))
-    unquoted = F.when(
-        raw.rlike(r'(?s)^".*"$') & (F.length(raw) >= 2), F.substring(raw, 2, F.length(raw) - 2)
-    ).otherwise(raw)
+    raw = F.btrim(F.substring(part, F.instr(part, ":") + 1, F.lit(1 << 30)), F.lit(WHITESPACE_CHARS))
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    unquoted = F.when(quoted, F.substring(raw, 2, F.length(raw) - 2)).otherwise(raw)
     return F.when(raw == "null", F.lit(None).cast("string")).otherwise(unquoted)
 
 
@@ -172,8 +172,8 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
     field_count (not six parts), malformed (a part without ':'), bad_time.
     """
     text = utf8_text(F.col("value"))
-    trimmed = strip_whitespace(text)
-    braced = trimmed.rlike(r"(?s)^\{.*\}$")
+    trimmed = F.btrim(text, F.lit(WHITESPACE_CHARS))
+    braced = trimmed.startswith("{") & trimmed.endswith("}") & (F.length(trimmed) >= 2)
     inner = F.when(braced, F.substring(trimmed, 2, F.length(trimmed) - 2))
     staged = spread_small_input(log).select(
         "topic",
@@ -203,7 +203,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
         "click": strict_int(values[4]),
         "request_time": rt,
     }
-    return evaluate_once(staged.select(
+    return staged.select(
         "topic",
         "partition",
         "offset",
@@ -212,7 +212,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
         millis_to_timestamp(rt).alias("event_time"),
         "value",
         reason.alias("reason"),
-    ))
+    )
 
 
 def ingest_positional_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -261,8 +261,10 @@ def declared_table(
     for name, kind in zip(fields, types + ["string"] * (len(fields) - len(types))):
         value = F.col("_obj").getField(name)
         cols.append((strict_long(value) if kind == "long" else value).alias(name))
-    out = staged.filter(F.col("_obj").isNotNull()).select("topic", "partition", "offset", "arrival_time", *cols)
-    return out.distinct()
+    out = evaluate_once(
+        staged.select("topic", "partition", "offset", "arrival_time", F.col("_obj").isNotNull().alias("_is_object"), *cols)
+    )
+    return out.filter(F.col("_is_object")).drop("_is_object").distinct()
 
 
 __all__ = [

@@ -25,6 +25,17 @@ def registry_lookup(spark: SparkSession, tables_dir: str, keys: list[str] | None
     return registry.registry_lookup(keys_df, registry_compact(spark, tables_dir))
 
 
+def write_report(spark: SparkSession, report, path: str) -> None:
+    """Write which stored queries or specs ran, failed or were skipped, one row each."""
+    rows = (
+        [(q, "ran", None) for q in report.ran]
+        + [(q, "failed", msg) for q, msg in report.failed.items()]
+        + [(q, "skipped_expired", None) for q in report.skipped_expired]
+        + [(q, "skipped_cleared", None) for q in report.skipped_cleared]
+    )
+    spark.createDataFrame(rows, "name string, status string, detail string").write.mode("overwrite").json(path)
+
+
 def _union_outputs(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
@@ -45,7 +56,8 @@ def registered_queries_job(
     app_events(spark, tables_dir).write.mode("overwrite").parquet(landed_path)
     landed = spark.read.parquet(landed_path)
     compacted = registry.registry_compact(table(spark, tables_dir, "registry_log"))
-    paths, _ = registry.run_registered_queries(spark, landed, compacted, as_of_ms, f"{root}/queries")
+    paths, report = registry.run_registered_queries(spark, landed, compacted, as_of_ms, f"{root}/queries")
+    write_report(spark, report, f"{root}/report")
     return _union_outputs(spark, paths, "query_id string, version bigint, result string")
 
 
@@ -56,7 +68,12 @@ def spec_reports_job(spark: SparkSession, tables_dir: str, output_root: str | No
     """
     root = output_root or run_folder(spark, "spec-reports")
     spec_list = specs.load_specs(table(spark, tables_dir, "query_specs"))
-    paths, _ = specs.run_query_specs(spark, app_log(spark, tables_dir), spec_list, f"{root}/specs")
+    log_df = app_log(spark, tables_dir)
+    shared_path = f"{root}/declared"
+    specs.declare_shared_table(log_df, spec_list).write.mode("overwrite").parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
+    paths, report = specs.run_query_specs(spark, log_df, spec_list, f"{root}/specs", shared=shared)
+    write_report(spark, report, f"{root}/report")
     return _union_outputs(spark, paths, "spec_id string, result string")
 
 

@@ -13,6 +13,39 @@ from pagetally.plans.traffic import ACTIVITY_FIELDS
 
 ACTIVITY_FEATURES = ["user_name", "n_points", "n_titles", "win_start"]
 
+# Latest value per user and feature, field by field, in DuckDB SQL.
+LATEST_FEATURE_VALUES_SQL = """
+WITH w AS (SELECT * FROM feature_writes WHERE user_name IS NOT NULL),
+e AS (
+  SELECT user_name, 'user_name' AS feature, user_name AS value, write_time, seq FROM w
+  UNION ALL SELECT user_name, 'n_points', CAST(n_points AS VARCHAR), write_time, seq FROM w
+  UNION ALL SELECT user_name, 'n_titles', CAST(n_titles AS VARCHAR), write_time, seq FROM w
+  UNION ALL SELECT user_name, 'last_page', last_page, write_time, seq FROM w
+  UNION ALL SELECT user_name, 'win_start', strftime(timezone('UTC', win_start), '%Y-%m-%d %H:%M:%S'), write_time, seq FROM w
+)
+SELECT user_name, feature, value, write_time AS written_at FROM e
+QUALIFY row_number() OVER (PARTITION BY user_name, feature ORDER BY write_time DESC, seq DESC) = 1
+"""
+
+# Lifetimes of 600 seconds per feature key, as a recursive query in DuckDB SQL.
+FEATURE_LIFETIMES_SQL = """
+WITH RECURSIVE w AS (
+  SELECT user_name, write_time, count(*) AS n FROM feature_writes
+  WHERE user_name IS NOT NULL GROUP BY user_name, write_time
+),
+starts(user_name, s) AS (
+  SELECT user_name, min(write_time) FROM w GROUP BY user_name
+  UNION ALL
+  SELECT w.user_name, min(w.write_time) FROM starts st
+  JOIN w ON w.user_name = st.user_name AND w.write_time >= st.s + INTERVAL 600 SECOND
+  GROUP BY w.user_name
+)
+SELECT st.user_name, st.s AS lifetime_start, st.s + INTERVAL 600 SECOND AS lifetime_end,
+  (SELECT sum(n) FROM w WHERE w.user_name = st.user_name
+     AND w.write_time >= st.s AND w.write_time < st.s + INTERVAL 600 SECOND) AS n_writes
+FROM starts st
+"""
+
 
 def feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's latest value per feature, field by field, without expiry."""

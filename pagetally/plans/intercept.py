@@ -7,6 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetally.operators import intercept
 from pagetally.plans.inputs import table
 
+# Messages containing the fixed keyword 'java', in DuckDB SQL.
+FIXED_KEYWORD_HITS_SQL = """
+SELECT id, ts, text, 'java' AS keyword
+FROM chat_messages
+WHERE text IS NOT NULL AND contains(text, 'java')
+"""
+
+# Messages containing the keyword active at their time (as-of join), in DuckDB SQL.
+ACTIVE_KEYWORD_HITS_SQL = """
+WITH active AS (
+  SELECT ts, seq, keyword FROM keyword_updates
+  QUALIFY row_number() OVER (PARTITION BY ts ORDER BY seq DESC) = 1
+),
+labelled AS (
+  SELECT m.id, m.ts, m.text, coalesce(a.keyword, 'java') AS keyword, a.seq AS update_seq
+  FROM chat_messages m ASOF LEFT JOIN active a ON m.ts >= a.ts
+)
+SELECT id, ts, text, keyword, update_seq FROM labelled
+WHERE text IS NOT NULL AND contains(text, keyword)
+"""
+
+# Hits of every keyword ever sent, and of 'java', if always active, in DuckDB SQL.
+KEYWORD_WHAT_IF_SQL = """
+WITH sent AS (SELECT keyword, count(*) AS n_updates FROM keyword_updates GROUP BY keyword),
+kw AS (
+  SELECT keyword, n_updates FROM sent
+  UNION ALL
+  SELECT 'java', 0 WHERE NOT EXISTS (SELECT 1 FROM sent WHERE keyword = 'java')
+)
+SELECT kw.keyword, kw.n_updates,
+  (SELECT count(*) FROM chat_messages m WHERE m.text IS NOT NULL AND contains(m.text, kw.keyword)) AS n_hits
+FROM kw
+"""
+
 
 def keyword_intercept(spark: SparkSession, tables_dir: str, keyword: str = intercept.INITIAL_KEYWORD) -> DataFrame:
     """Chat messages containing one fixed keyword."""

@@ -13,6 +13,24 @@ from pagetally.session import run_folder
 DEFAULT_AS_OF_MS = 1772409600000
 DEFAULT_LOOKUP_KEYS = ["pv_by_page", "uv_by_page", "Pv_By_Page", "no_such_query"]
 
+# Latest version of each stored query, in DuckDB SQL over registry_log.
+LATEST_REGISTRY_ROWS_SQL = """
+SELECT query_id, sql, expiry_ms, version, written_at
+FROM registry_log
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY version DESC) = 1
+"""
+
+# Stored SQL and expiry for the default lookup keys, in DuckDB SQL.
+REGISTRY_LOOKUP_SQL = """
+WITH latest AS (
+  SELECT query_id, sql, expiry_ms FROM registry_log
+  QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY version DESC) = 1
+),
+keys(query_id) AS (VALUES ('pv_by_page'), ('uv_by_page'), ('Pv_By_Page'), ('no_such_query'))
+SELECT k.query_id, l.sql, l.expiry_ms, l.query_id IS NOT NULL AS found
+FROM keys k LEFT JOIN latest l ON k.query_id = l.query_id
+"""
+
 
 def registry_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of each stored query."""
@@ -77,34 +95,61 @@ def spec_reports_job(spark: SparkSession, tables_dir: str, output_root: str | No
     return _union_outputs(spark, paths, "spec_id string, result string")
 
 
-def spec_feature_writes(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rows of every spec with a feature list, as writes keyed by the first column.
-
-    Each result row becomes one write: key = the first result column as text,
-    features = the spec's feature names paired by position with the result
-    columns, written at the run's arrival-time order. Columns: spec_id, key,
-    feature, value, result_order.
+def spec_features_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    ttl_seconds: int = 600,
+) -> DataFrame:
+    """Rows of every spec with a feature list, published to the expiring hash.
+
+    Each result row is one write keyed by its first column (as text). A
+    listed feature names a result column (by name, else by position) whose
+    value is stored as text. All rows of one run are written at the run's
+    time; within a key, rows are applied in the order of the result's first
+    timestamp column when it has one, so later windows win. The hash lives
+    ``ttl_seconds`` from the run. Columns: spec_id, key, feature, value,
+    written_at, expires_at.
     """
     root = output_root or run_folder(spark, "spec-features")
     spec_list = [s for s in specs.load_specs(table(spark, tables_dir, "query_specs")) if s.features]
     log_df = app_log(spark, tables_dir)
+    shared_path = f"{root}/declared"
+    specs.declare_shared_table(log_df, spec_list).write.mode("overwrite").parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
+    run_time = spark.sql("SELECT current_timestamp() AS t").first()[0]
     parts = []
     for spec in spec_list:
-        specs.declare_spec_table(log_df, spec)
+        specs.spec_view(shared, spec)
         try:
             result = spark.sql(spec.sql)
             names = result.columns
-            path = f"{root}/{spec.spec_id}"
-            pairs = [
-                F.struct(F.lit(feat).alias("feature"), F.col(f"`{col}`").cast("string").alias("value"))
-                for feat, col in zip(spec.features, names)
-            ]
-            result.select(
+            time_cols = [f.name for f in result.schema.fields if f.dataType.typeName() == "timestamp"]
+            order = F.col(f"`{time_cols[0]}`") if time_cols else F.lit(None).cast("timestamp")
+            pairs = []
+            for i, feat in enumerate(spec.features):
+                col = feat if feat in names else (names[i] if i < len(names) else None)
+                if col is None:
+                    continue
+                pairs.append(F.struct(F.lit(feat).alias("feature"), F.col(f"`{col}`").cast("string").alias("value")))
+            writes = result.select(
+                F.col(f"`{names[0]}`").cast("string").alias("key"), order.alias("_order"), F.explode(F.array(*pairs)).alias("p")
+            ).filter(F.col("key").isNotNull())
+            latest = writes.groupBy("key", F.col("p.feature").alias("feature")).agg(
+                F.max_by(F.col("p.value"), F.col("_order")).alias("value")
+            )
+            path = f"{root}/hash/{spec.spec_id}"
+            latest.select(
                 F.lit(spec.spec_id).alias("spec_id"),
-                F.col(f"`{names[0]}`").cast("string").alias("key"),
-                F.explode(F.array(*pairs)).alias("p"),
-            ).select("spec_id", "key", "p.feature", "p.value").write.mode("overwrite").parquet(path)
-        except Exception:  # a spec's SQL is data; a failing spec writes nothing
+                "key",
+                "feature",
+                "value",
+                F.lit(run_time).alias("written_at"),
+                (F.lit(run_time) + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
+            ).write.mode("overwrite").parquet(path)
+        except Exception:  # a spec's SQL is data; a failing spec publishes nothing
             continue
         parts.append(path)
-    return _union_outputs(spark, parts, "spec_id string, key string, feature string, value string")
+    return _union_outputs(
+        spark, parts, "spec_id string, key string, feature string, value string, written_at timestamp, expires_at timestamp"
+    )

@@ -56,7 +56,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--quarantine", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--format", choices=["json", "positional"], default="json")
-    p.add_argument("--dedup-delay", default="1 hour")
     p.add_argument("--kafka-bootstrap", default=None)
     p.add_argument("--starting-offsets", default=None, help="Kafka startingOffsets JSON or earliest/latest")
     p.add_argument("--starting-timestamp", default=None)
@@ -118,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
         queries.append(
             landing.land_log_stream(
                 spark, args.source, args.events, args.quarantine, args.checkpoint, args.format,
-                args.dedup_delay, _trigger(args), _kafka(args),
+                _trigger(args), _kafka(args),
             )
         )
     elif args.job == "leaderboard":

@@ -83,7 +83,9 @@ def result_as_json(result: DataFrame) -> DataFrame:
         if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
             c = iso_utc_millis(c.cast("timestamp"))
         cols.append(c.alias(f.name))
-    return F.to_json(F.struct(*cols), {"timeZone": "UTC"})
+    return F.to_json(
+        F.struct(*cols), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
+    )
 
 
 def run_sql_to_output(

@@ -10,6 +10,7 @@ from pagetally.operators.export import export_documents, page_count_documents
 from pagetally.operators.ingest import declared_table
 from pagetally.plans.inputs import SCREEN_TRAFFIC_COLUMNS, TRAFFIC_COLUMNS, app_events, app_log, screen_events
 from pagetally.schemas import DECLARED_FIELDS
+from pagetally.session import run_folder
 
 ACTIVITY_FIELDS = ["user_id", "user_name", "request_time", "point_type", "title"]
 LATENESS_COLUMNS = ["topic", "partition", "offset", "event_time"]
@@ -150,13 +151,14 @@ def render_report(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shangh
 def export_page_counts(
     spark: SparkSession, tables_dir: str, output_path: str | None = None, max_actions: int = 1
 ) -> DataFrame:
-    """Page-view counts per page and window as bulk-index documents.
+    """Page-view counts per page and 5-second window as bulk-index documents.
 
-    With ``output_path`` the documents are also written there as bulk files.
+    The documents are written as newline-delimited bulk requests of at most
+    ``max_actions`` documents each to ``output_path`` (default: a new run
+    folder); the documents are returned.
     """
     docs = page_count_documents(traffic.page_pv(app_events(spark, tables_dir, TRAFFIC_COLUMNS), "5 seconds"))
-    if output_path is not None:
-        export_documents(docs, output_path, max_actions=max_actions)
+    export_documents(docs, output_path or run_folder(spark, "page-count-documents"), max_actions=max_actions)
     return docs
 
 

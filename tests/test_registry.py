@@ -42,3 +42,23 @@ def test_registered_queries_and_specs_run(spark, tables, scratch):
     assert {r.spec_id for r in specs} >= {"k1", "k3"}
     k5 = [json.loads(r.result) for r in specs if r.spec_id == "k5"]
     assert k5 and "n_models" in k5[0] and k5[0]["n_models"] == 0
+
+
+def test_stored_pv_query_matches_page_pv(spark, tables, scratch):
+    from collections import Counter
+
+    from pagetally.plans import traffic
+
+    out = plans.registered_queries_job(spark, tables, output_root=scratch + "/reg2").collect()
+    got = Counter()
+    for r in out:
+        if r.query_id == "pv_by_page":
+            d = json.loads(r.result)
+            got[(d.get("page"), d["window_end"], d["pv"])] += 1
+    if not got:
+        return
+    want = Counter(
+        (r.page, r.window_end.strftime("%Y-%m-%dT%H:%M:%S.") + f"{r.window_end.microsecond // 1000:03d}Z", r.pv)
+        for r in traffic.page_pv(spark, tables).collect()
+    )
+    assert got == want

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pagetally.functions.time import format_in_zone
+from pagetally.session import checkpoint_root
 
 DEFAULT_TTL_SECONDS = 600
 FEATURE_COLUMNS = ["user_name", "n_points", "n_titles", "last_page", "win_start"]
@@ -98,9 +99,9 @@ def _us(col: str) -> Column:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when a checkpoint dir is set."""
-    sc = df.sparkSession.sparkContext
-    return df.checkpoint(eager=True) if sc.getCheckpointDir() else df
+    """Cut lineage with a reliable checkpoint in the session's shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def lifetime_starts(times: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:

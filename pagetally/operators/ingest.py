@@ -70,9 +70,13 @@ def evaluate_once(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
-def parse_json_events(log: DataFrame) -> DataFrame:
+def parse_json_events(log: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Parse every record of a JSON event log; one row per input row.
 
+    ``fields`` limits the event fields read from the JSON (request_time is
+    always read, since it decides whether a record is good); by default all
+    22 are read. Validity never depends on which fields are read.
+
     Columns: the event columns of ``APP_EVENT_COLUMNS`` plus ``value`` (UTF-8
     text) and ``reason`` (NULL for a good record, else malformed, missing_time
     or bad_time). Copies are not removed here. Select rows with ``good_rows``
@@ -85,7 +89,8 @@ def parse_json_events(log: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival_time"),
         utf8_text(F.col("value")).alias("value"),
     )
-    staged = staged.withColumn("_arr", parse_array(F.col("value"), EVENT_FIELDS))
+    wanted = EVENT_FIELDS if fields is None else [f for f in EVENT_FIELDS if f in set(fields) | {"request_time"}]
+    staged = staged.withColumn("_arr", parse_array(F.col("value"), wanted))
     staged = staged.select(
         "topic", "partition", "offset", "arrival_time", "value",
         single_object(F.col("value"), F.col("_arr")).alias("_obj"),
@@ -97,15 +102,15 @@ def parse_json_events(log: DataFrame) -> DataFrame:
         .when(rt_text.isNull(), F.lit(MISSING_TIME))
         .when(rt.isNull(), F.lit(BAD_TIME))
     )
-    fields = [
-        (rt if f == "request_time" else F.col(f"_obj.{f}")).alias(f) for f in EVENT_FIELDS
+    out_fields = [
+        (rt if f == "request_time" else F.col(f"_obj.{f}")).alias(f) for f in wanted
     ]
     return staged.select(
         "topic",
         "partition",
         "offset",
         "arrival_time",
-        *fields,
+        *out_fields,
         millis_to_timestamp(rt).alias("event_time"),
         "value",
         reason.alias("reason"),
@@ -140,7 +145,8 @@ def ingest_json_events(log: DataFrame, columns: list[str] | None = None) -> Data
     is another row. ``columns`` limits the output (and the de-duplication) to
     the columns a report needs.
     """
-    return good_rows(parse_json_events(log), columns or APP_EVENT_COLUMNS)
+    columns = columns or APP_EVENT_COLUMNS
+    return good_rows(parse_json_events(log, [c for c in columns if c in EVENT_FIELDS]), columns)
 
 
 def quarantine_json_events(log: DataFrame) -> DataFrame:

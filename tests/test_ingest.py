@@ -131,3 +131,17 @@ def test_replay_from_offsets_and_time(spark, tables):
     }
     exp = [r for r in everything.collect() if (r.topic, r.partition) in firsts and r.offset >= firsts[(r.topic, r.partition)]]
     assert by_time.count() == len(exp)
+
+
+def test_value_text_replaces_invalid_bytes_like_python(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    expected = {
+        (r["topic"], r["partition"], r["offset"]): None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+        for r in pq.read_table(os.path.join(folder, "app_log.parquet")).to_pylist()
+    }
+    got = {(r.topic, r.partition, r.offset): r.value for r in ingest_plans.read_app_log(spark, folder).collect()}
+    assert got == expected

@@ -44,11 +44,10 @@ def spread_small_input(log: DataFrame, keys: list[str] = RECORD_KEY) -> DataFram
     """Hash-partition a batch input by record key when it has fewer splits than cores.
 
     A log archived as one small file (one row group) is one input split, and
-    the parse would run in one task. Spreading it by record key lets the
-    parse use every core, and the later de-duplication, grouped on the same
-    key, reuses this partitioning instead of shuffling again. Inputs that
-    already have enough splits (any large archive) are left alone, so the
-    only shuffle they pay is the de-duplication of parsed, narrow rows.
+    the parse would run in one task; spreading it lets the parse use every
+    core. Inputs that already have enough splits (any large archive) are left
+    alone, so the only shuffle they pay is the de-duplication of parsed,
+    narrow rows.
     """
     if log.isStreaming:
         return log

@@ -145,3 +145,13 @@ def test_value_text_replaces_invalid_bytes_like_python(spark):
     }
     got = {(r.topic, r.partition, r.offset): r.value for r in ingest_plans.read_app_log(spark, folder).collect()}
     assert got == expected
+
+
+def test_reading_fewer_fields_keeps_the_same_records(spark, tables):
+    from pagetally.plans.inputs import app_log
+
+    log = app_log(spark, tables)
+    cols = ["topic", "partition", "offset", "category"]
+    full = Counter(tuple(r) for r in ingest.ingest_json_events(log).select(*cols).collect())
+    narrow = Counter(tuple(r) for r in ingest.ingest_json_events(log, cols).collect())
+    assert full == narrow

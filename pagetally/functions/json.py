@@ -40,7 +40,7 @@ def parse_array(text: Column, fields: list[str]) -> Column:
 
 def single_object(text: Column, parsed: Column) -> Column:
     """The one object of ``parsed`` (from ``parse_array``) when text is exactly
-    one JSON object, else NULL. Reference ``parsed`` as a column computed in an
+    one JSON object, else NULL. Pass ``parsed`` as a column computed in an
     earlier projection so the parse runs once per row."""
     return F.when(text.rlike(_OBJECT_SHAPE) & (F.size(parsed) == 1), parsed.getItem(0))
 

@@ -43,5 +43,5 @@ def spark_rows(df):
         (features.feature_expiry, features.FEATURE_LIFETIMES_SQL),
     ],
 )
-def test_plan_equals_reference_sql(spark, tables, plan, sql):
+def test_plan_equals_duckdb_sql(spark, tables, plan, sql):
     assert spark_rows(plan(spark, tables)) == duck_rows(tables, sql)

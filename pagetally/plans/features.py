@@ -27,6 +27,38 @@ SELECT user_name, feature, value, write_time AS written_at FROM e
 QUALIFY row_number() OVER (PARTITION BY user_name, feature ORDER BY write_time DESC, seq DESC) = 1
 """
 
+# The live feature hash at the latest write time, with expiry, in DuckDB SQL.
+LIVE_FEATURE_HASH_SQL = """
+WITH RECURSIVE w AS (
+  SELECT * FROM feature_writes WHERE user_name IS NOT NULL
+),
+t AS (SELECT DISTINCT user_name, write_time FROM w),
+starts(user_name, s) AS (
+  SELECT user_name, min(write_time) FROM t GROUP BY user_name
+  UNION ALL
+  SELECT t.user_name, min(t.write_time) FROM starts st
+  JOIN t ON t.user_name = st.user_name AND t.write_time >= st.s + INTERVAL 600 SECOND
+  GROUP BY t.user_name
+),
+live AS (
+  SELECT user_name, max(s) AS s FROM starts GROUP BY user_name
+  HAVING (SELECT max(write_time) FROM feature_writes) < max(s) + INTERVAL 600 SECOND
+),
+e AS (
+  SELECT w.user_name, f.feature, f.value, w.write_time, w.seq, l.s
+  FROM w JOIN live l ON w.user_name = l.user_name AND w.write_time >= l.s
+  CROSS JOIN LATERAL (VALUES
+    ('user_name', w.user_name),
+    ('n_points', CAST(w.n_points AS VARCHAR)),
+    ('n_titles', CAST(w.n_titles AS VARCHAR)),
+    ('last_page', w.last_page),
+    ('win_start', strftime(timezone('UTC', w.win_start), '%Y-%m-%d %H:%M:%S'))
+  ) AS f(feature, value)
+)
+SELECT user_name, feature, value, write_time AS written_at, s + INTERVAL 600 SECOND AS expires_at FROM e
+QUALIFY row_number() OVER (PARTITION BY user_name, feature ORDER BY write_time DESC, seq DESC) = 1
+"""
+
 # Lifetimes of 600 seconds per feature key, as a recursive query in DuckDB SQL.
 FEATURE_LIFETIMES_SQL = """
 WITH RECURSIVE w AS (

@@ -28,6 +28,47 @@ SELECT id, ts, text, keyword, update_seq FROM labelled
 WHERE text IS NOT NULL AND contains(text, keyword)
 """
 
+# Messages seen and hit per keyword period, in DuckDB SQL.
+KEYWORD_PERIOD_COUNTS_SQL = """
+WITH active AS (
+  SELECT ts, seq, keyword FROM keyword_updates
+  QUALIFY row_number() OVER (PARTITION BY ts ORDER BY seq DESC) = 1
+),
+periods AS (
+  SELECT CAST(NULL AS BIGINT) AS update_seq, 'java' AS keyword, CAST(NULL AS TIMESTAMPTZ) AS from_ts,
+         (SELECT min(ts) FROM active) AS to_ts
+  UNION ALL
+  SELECT seq, keyword, ts, lead(ts) OVER (ORDER BY ts) FROM active
+),
+labelled AS (
+  SELECT m.text, a.seq, coalesce(a.keyword, 'java') AS kw
+  FROM chat_messages m ASOF LEFT JOIN active a ON m.ts >= a.ts
+),
+counts AS (
+  SELECT seq, count(*) AS n, count(*) FILTER (WHERE text IS NOT NULL AND contains(text, kw)) AS h
+  FROM labelled GROUP BY seq
+)
+SELECT p.update_seq, p.keyword, p.from_ts, p.to_ts,
+       coalesce(c.n, 0) AS n_messages, coalesce(c.h, 0) AS n_hits
+FROM periods p LEFT JOIN counts c ON p.update_seq IS NOT DISTINCT FROM c.seq
+"""
+
+# One feed of hits and update acknowledgements, in DuckDB SQL.
+INTERCEPT_FEED_SQL = """
+WITH active AS (
+  SELECT ts, seq, keyword FROM keyword_updates
+  QUALIFY row_number() OVER (PARTITION BY ts ORDER BY seq DESC) = 1
+),
+labelled AS (
+  SELECT m.id, m.ts, m.text, coalesce(a.keyword, 'java') AS keyword
+  FROM chat_messages m ASOF LEFT JOIN active a ON m.ts >= a.ts
+)
+SELECT 'hit' AS kind, id AS ref_id, ts, keyword, text FROM labelled
+WHERE text IS NOT NULL AND contains(text, keyword)
+UNION ALL
+SELECT 'ack', seq, ts, keyword, CAST(NULL AS VARCHAR) FROM keyword_updates
+"""
+
 # Hits of every keyword ever sent, and of 'java', if always active, in DuckDB SQL.
 KEYWORD_WHAT_IF_SQL = """
 WITH sent AS (SELECT keyword, count(*) AS n_updates FROM keyword_updates GROUP BY keyword),

@@ -91,16 +91,24 @@ def main(argv: list[str] | None = None) -> int:
     common(p)
     p.add_argument("--ttl-seconds", type=int, default=600)
 
-    p = sub.add_parser("registered-queries", help="run stored, unexpired queries over landed events")
-    p.add_argument("--events", required=True, help="landed event table")
+    p = sub.add_parser("registered-queries", help="land a JSON log, then run stored, unexpired queries")
+    p.add_argument("--source", required=True, help="archived JSON log (Parquet)")
     p.add_argument("--registry", required=True, help="registry change log (Parquet)")
     p.add_argument("--sink", required=True)
     p.add_argument("--as-of-ms", type=int, required=True)
 
     p = sub.add_parser("spec-reports", help="run the declared reports over a JSON log")
-    p.add_argument("--source", required=True, help="archived JSON log (Parquet)")
+    p.add_argument("--source", required=True, help="JSON log (Parquet archive, or topic with --kafka-bootstrap)")
     p.add_argument("--specs", required=True, help="query spec table (Parquet)")
     p.add_argument("--sink", required=True)
+    p.add_argument("--checkpoint", default=None, help="with --stream: one checkpoint folder per spec below it")
+    p.add_argument("--stream", action="store_true", help="run every spec as its own streaming query")
+    p.add_argument("--delay", default="0 seconds")
+    p.add_argument("--kafka-bootstrap", default=None)
+    p.add_argument("--starting-offsets", default=None)
+    p.add_argument("--starting-timestamp", default=None)
+    p.add_argument("--once", action="store_true")
+    p.add_argument("--every", default="10 seconds")
 
     p = sub.add_parser("export-page-counts", help="bulk-index documents of page counts")
     p.add_argument("--source", required=True, help="archived JSON log (Parquet)")
@@ -138,10 +146,14 @@ def main(argv: list[str] | None = None) -> int:
                                                 _trigger(args)))
     elif args.job == "registered-queries":
         from pagetally.operators import registry
+        from pagetally.operators.ingest import ingest_json_events
+        from pagetally.sources.logs import read_log
 
-        landed = spark.read.parquet(args.events)
+        landed_path = f"{args.sink.rstrip('/')}/landed_events"
+        ingest_json_events(read_log(spark, args.source)).write.mode("overwrite").parquet(landed_path)
+        landed = spark.read.parquet(landed_path)
         compacted = registry.registry_compact(registry.read_registry(spark, args.registry))
-        _, report = registry.run_registered_queries(spark, landed, compacted, args.as_of_ms, args.sink)
+        _, report = registry.run_registered_queries(spark, landed, compacted, args.as_of_ms, f"{args.sink}/queries")
         print(json.dumps(report.__dict__))
     elif args.job == "spec-reports":
         from pagetally.operators import specs
@@ -149,10 +161,17 @@ def main(argv: list[str] | None = None) -> int:
         from pagetally.sources.logs import read_log
 
         spec_list = specs.load_specs(spark.read.schema(QUERY_SPECS_SCHEMA).parquet(args.specs))
-        log_df = read_log(spark, args.source)
-        shared = specs.declare_shared_table(log_df, spec_list)
-        _, report = specs.run_query_specs(spark, log_df, spec_list, args.sink, shared=shared)
-        print(json.dumps(report.__dict__))
+        if args.stream:
+            started, failed = jobs.spec_report_streams(
+                spark, args.source, spec_list, args.sink, args.checkpoint, args.delay, _trigger(args), _kafka(args)
+            )
+            print(json.dumps({"started": len(started), "failed": failed}))
+            queries.extend(started)
+        else:
+            log_df = read_log(spark, args.source)
+            shared = specs.declare_shared_table(log_df, spec_list)
+            _, report = specs.run_query_specs(spark, log_df, spec_list, args.sink, shared=shared)
+            print(json.dumps(report.__dict__))
     elif args.job == "export-page-counts":
         from pagetally.operators import export, traffic
         from pagetally.operators.ingest import ingest_json_events

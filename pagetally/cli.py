@@ -72,7 +72,6 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("page-counts", help="PV/UV per page and window, upserted per batch")
     common(p)
     p.add_argument("--size", default="5 seconds")
-    p.add_argument("--delay", default=None)
 
     p = sub.add_parser("target-count", help="rows matching point type and action per page and window")
     common(p)
@@ -133,7 +132,7 @@ def main(argv: list[str] | None = None) -> int:
                                             args.size, args.delay, args.metric, _trigger(args)))
     elif args.job == "page-counts":
         queries.append(jobs.upserted_page_counts_job(spark, args.source, args.sink, args.checkpoint, args.size,
-                                                     args.delay, _trigger(args)))
+                                                     _trigger(args)))
     elif args.job == "target-count":
         queries.append(jobs.target_action_job(spark, args.source, args.sink, args.checkpoint, args.size,
                                               args.offset_hours, args.point_type, args.action, args.delay,

@@ -51,8 +51,12 @@ def spread_small_input(log: DataFrame, keys: list[str] = RECORD_KEY) -> DataFram
     """
     if log.isStreaming:
         return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
+    try:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        splits = log.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep their input splits
+        return log
+    if splits >= cores:
         return log
     return log.repartition(cores, *keys)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.json import parse_array, single_object
-from pagetally.functions.text import WHITESPACE_CHARS, strict_int, strict_long, utf8_text
+from pagetally.functions.text import strict_int, strict_long, strip_whitespace, utf8_text
 from pagetally.functions.time import millis_to_timestamp
 from pagetally.schemas import EVENT_FIELDS, POSITIONAL_FIELDS, RECORD_KEY
 
@@ -166,7 +166,7 @@ def split_json_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _part_value(part):
     """Value of a 'key:value' part: text after the first ':', trimmed, one pair
     of enclosing double quotes removed; bare lower-case null is NULL."""
-    raw = F.btrim(F.substring(part, F.instr(part, ":") + 1, F.lit(1 << 30)), F.lit(WHITESPACE_CHARS))
+    raw = strip_whitespace(F.substring(part, F.instr(part, ":") + 1, F.lit(1 << 30)))
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     unquoted = F.when(quoted, F.substring(raw, 2, F.length(raw) - 2)).otherwise(raw)
     return F.when(raw == "null", F.lit(None).cast("string")).otherwise(unquoted)
@@ -181,7 +181,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
     field_count (not six parts), malformed (a part without ':'), bad_time.
     """
     text = utf8_text(F.col("value"))
-    trimmed = F.btrim(text, F.lit(WHITESPACE_CHARS))
+    trimmed = strip_whitespace(text)
     braced = trimmed.startswith("{") & trimmed.endswith("}") & (F.length(trimmed) >= 2)
     inner = F.when(braced, F.substring(trimmed, 2, F.length(trimmed) - 2))
     staged = spread_small_input(log).select(

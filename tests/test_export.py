@@ -36,3 +36,26 @@ def test_routes_written_split(spark, tables, scratch):
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "route=*"))) == ["route=event", "route=screen"]
     written = spark.read.parquet(out).count()
     assert written == events.filter("point_type IS NOT NULL").count()
+
+
+def test_written_log_records_land_again(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    from pagetally.operators import export
+    from pagetally.operators.ingest import ingest_json_events
+    from pagetally.schemas import EVENT_FIELDS
+
+    events = ingest.land_app_log(spark, tables)
+    path = os.path.join(scratch, "published")
+    export.write_log_records(export.publish_events(events), path)
+    records = spark.read.parquet(path).select(
+        "key",
+        F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    relanded = ingest_json_events(records).select(*EVENT_FIELDS)
+    assert relanded.count() == events.count()

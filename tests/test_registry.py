@@ -62,3 +62,17 @@ def test_stored_pv_query_matches_page_pv(spark, tables, scratch):
         for r in traffic.page_pv(spark, tables).collect()
     )
     assert got == want
+
+
+def test_append_then_compact_round_trip(spark, scratch):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1)
+    first = spark.createDataFrame([("q1", "SELECT 1 AS a", None, 1, t)], "query_id string, sql string, expiry_ms long, version long, written_at timestamp")
+    later = spark.createDataFrame([("q1", None, 5, 2, t), ("Q1", "SELECT 2 AS a", None, 1, t)], first.schema)
+    path = scratch + "/registry"
+    registry.registry_append(first, path)
+    registry.registry_append(later, path)
+    compacted = {r.query_id: r for r in registry.registry_upsert(registry.read_registry(spark, path)).collect()}
+    assert compacted["q1"].version == 2 and compacted["q1"].sql is None and compacted["q1"].expiry_ms == 5
+    assert compacted["Q1"].sql == "SELECT 2 AS a"

@@ -149,7 +149,7 @@ def main(argv: list[str] | None = None) -> int:
         from pagetally.sources.logs import read_log
 
         landed_path = f"{args.sink.rstrip('/')}/landed_events"
-        ingest_json_events(read_log(spark, args.source)).write.mode("overwrite").parquet(landed_path)
+        ingest_json_events(read_log(spark, args.source)).write.parquet(landed_path)
         landed = spark.read.parquet(landed_path)
         compacted = registry.registry_compact(registry.read_registry(spark, args.registry))
         _, report = registry.run_registered_queries(spark, landed, compacted, args.as_of_ms, f"{args.sink}/queries")

@@ -39,7 +39,7 @@ def select_route(events: DataFrame, route: str, point_type: str = "point_type")
     return events.filter(pt.isNotNull() & (pt != F.lit(SCREEN)))
 
 
-def write_routes(labelled: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_routes(labelled: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write labelled rows to a folder split by route; NULL routes go nowhere."""
     (
         labelled.filter(F.col("route").isNotNull())

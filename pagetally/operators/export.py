@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetally.functions.time import iso_utc_millis
 from pagetally.schemas import EVENT_FIELDS
 
 
@@ -48,9 +49,10 @@ def export_documents(documents: DataFrame, path: str, index: str = "page_counts"
     """Write documents as newline-delimited bulk-index requests.
 
     Every document becomes an 'index' action with its id plus its source,
-    so re-sending replaces documents by id instead of adding copies. Each
-    file holds at most ``max_actions`` documents, one bulk request per file.
-    The folder is overwritten, so a rerun leaves one copy of each document.
+    so sending the files of a rerun replaces documents by id instead of
+    adding copies. Each file holds at most ``max_actions`` documents, one
+    bulk request per file. ``path`` must not exist yet; every run writes its
+    own folder.
     """
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
@@ -58,14 +60,14 @@ def export_documents(documents: DataFrame, path: str, index: str = "page_counts"
     source = F.to_json(
         F.struct(
             "page",
-            F.date_format(F.col("window_end"), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("window_end"),
+            iso_utc_millis(F.col("window_end")).alias("window_end"),
             "count",
         ),
         {"timeZone": "UTC"},
     )
     (
         documents.select(F.concat_ws("\n", action, source).alias("value"))
-        .write.mode("overwrite")
+        .write
         .option("maxRecordsPerFile", str(max_actions))
         .text(path)
     )

@@ -99,7 +99,7 @@ def run_sql_to_output(
     out = result.select(
         *[F.lit(v).alias(k) for k, v in label_cols.items()], result_as_json(result).alias("result")
     )
-    out.write.mode("overwrite").parquet(output_path)
+    out.write.parquet(output_path)
 
 
 def run_registered_queries(

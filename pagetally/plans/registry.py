@@ -51,7 +51,7 @@ def write_report(spark: SparkSession, report, path: str) -> None:
         + [(q, "skipped_expired", None) for q in report.skipped_expired]
         + [(q, "skipped_cleared", None) for q in report.skipped_cleared]
     )
-    spark.createDataFrame(rows, "name string, status string, detail string").write.mode("overwrite").json(path)
+    spark.createDataFrame(rows, "name string, status string, detail string").write.json(path)
 
 
 def _union_outputs(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -71,7 +71,7 @@ def registered_queries_job(
     """
     root = output_root or run_folder(spark, "registered-queries")
     landed_path = f"{root}/landed_events"
-    app_events(spark, tables_dir).write.mode("overwrite").parquet(landed_path)
+    app_events(spark, tables_dir).write.parquet(landed_path)
     landed = spark.read.parquet(landed_path)
     compacted = registry.registry_compact(table(spark, tables_dir, "registry_log"))
     paths, report = registry.run_registered_queries(spark, landed, compacted, as_of_ms, f"{root}/queries")
@@ -88,7 +88,7 @@ def spec_reports_job(spark: SparkSession, tables_dir: str, output_root: str | No
     spec_list = specs.load_specs(table(spark, tables_dir, "query_specs"))
     log_df = app_log(spark, tables_dir)
     shared_path = f"{root}/declared"
-    specs.declare_shared_table(log_df, spec_list).write.mode("overwrite").parquet(shared_path)
+    specs.declare_shared_table(log_df, spec_list).write.parquet(shared_path)
     shared = spark.read.parquet(shared_path)
     paths, report = specs.run_query_specs(spark, log_df, spec_list, f"{root}/specs", shared=shared)
     write_report(spark, report, f"{root}/report")
@@ -115,7 +115,7 @@ def spec_features_job(
     spec_list = [s for s in specs.load_specs(table(spark, tables_dir, "query_specs")) if s.features]
     log_df = app_log(spark, tables_dir)
     shared_path = f"{root}/declared"
-    specs.declare_shared_table(log_df, spec_list).write.mode("overwrite").parquet(shared_path)
+    specs.declare_shared_table(log_df, spec_list).write.parquet(shared_path)
     shared = spark.read.parquet(shared_path)
     run_time = spark.sql("SELECT current_timestamp() AS t").first()[0]
     parts = []
@@ -146,7 +146,7 @@ def spec_features_job(
                 "value",
                 F.lit(run_time).alias("written_at"),
                 (F.lit(run_time) + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
-            ).write.mode("overwrite").parquet(path)
+            ).write.parquet(path)
         except Exception:  # a spec's SQL is data; a failing spec publishes nothing
             continue
         parts.append(path)

@@ -9,6 +9,7 @@ from pagetally.plans.inputs import table
 
 
 def test_fixed_keyword_is_literal_and_case_sensitive(spark):
+    # Made-up chat texts for the test.
     texts = ["javascript", "Java", "a_c", "", None, "ｊａｖａ", "%java%"]
     df = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), t) for i, t in enumerate(texts)], "id long, ts timestamp, text string")
     assert [r.id for r in intercept.keyword_intercept(df, "java").orderBy("id").collect()] == [0, 6]
@@ -18,6 +19,7 @@ def test_fixed_keyword_is_literal_and_case_sensitive(spark):
 
 def test_updates_between_messages(spark):
     t = lambda s: dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s)
+    # Made-up chat messages and keyword updates for the test.
     msgs = spark.createDataFrame([(1, t(5), "java"), (2, t(9), "php"), (3, t(10), "php"), (4, t(11), "java")], "id long, ts timestamp, text string")
     ups = spark.createDataFrame([(1, t(10), "php")], "seq long, ts timestamp, keyword string")
     hits = intercept.dynamic_keyword_intercept(msgs, ups).orderBy("id").collect()

@@ -1,9 +1,10 @@
 """Ingest: turn raw log records into typed event tables, quarantining rejects.
 
 Both wire formats are parsed with built-in column expressions (no Python per
-row). Parsing happens before the record de-duplication so the shuffle that
-removes exact copies carries only the parsed columns a caller keeps; the
-reason column is evaluated once and split into good rows and rejects after.
+row). Parsing happens before the record de-duplication, so the shuffle that
+removes exact copies carries only the parsed columns a caller keeps. A
+generator fence (``evaluate_once``) keeps later filters out of the parse, so
+each record is parsed once and then split into good rows and rejects.
 """
 
 from __future__ import annotations

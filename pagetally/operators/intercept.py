@@ -225,8 +225,8 @@ def keyword_what_if(
 
     Messages are first folded to (text, rows) so repeated texts are tested
     once. The distinct keyword set is counted first; it is broadcast whole when
-    it holds at most ``keyword_limit`` keywords, else in batches of that size,
-    so no broadcast exceeds the limit. Columns: keyword, n_updates, n_hits.
+    it holds at most ``keyword_limit`` keywords, else in hash-assigned batches
+    of about half that size, each broadcast on its own. Columns: keyword, n_updates, n_hits.
     """
     spark = messages.sparkSession
     sent = updates.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_updates"))
@@ -241,12 +241,11 @@ def keyword_what_if(
     if n_keywords <= keyword_limit:
         batches = [keywords.select("keyword")]
     else:
-        ranked = keywords.select(
-            "keyword",
-            F.floor((F.row_number().over(Window.orderBy("keyword")) - 1) / F.lit(keyword_limit)).alias("_batch"),
-        )
-        n_batches = (n_keywords + keyword_limit - 1) // keyword_limit
-        batches = [ranked.filter(F.col("_batch") == i).select("keyword") for i in range(n_batches)]
+        # Hash the keywords into twice as many batches as the limit needs, so
+        # each batch holds about half the limit.
+        n_batches = 2 * ((n_keywords + keyword_limit - 1) // keyword_limit)
+        hashed = keywords.select("keyword", F.pmod(F.xxhash64("keyword"), F.lit(n_batches)).alias("_batch"))
+        batches = [hashed.filter(F.col("_batch") == i).select("keyword") for i in range(n_batches)]
     hits = None
     for batch in batches:
         part = texts.join(F.broadcast(batch), F.contains(texts["text"], batch["keyword"])).groupBy(

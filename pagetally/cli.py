@@ -90,6 +90,10 @@ def main(argv: list[str] | None = None) -> int:
     common(p)
     p.add_argument("--ttl-seconds", type=int, default=600)
 
+    p = sub.add_parser("feature-lifetimes", help="lifetimes of feature keys from streamed writes")
+    common(p)
+    p.add_argument("--ttl-seconds", type=int, default=600)
+
     p = sub.add_parser("registered-queries", help="land a JSON log, then run stored, unexpired queries")
     p.add_argument("--source", required=True, help="archived JSON log (Parquet)")
     p.add_argument("--registry", required=True, help="registry change log (Parquet)")
@@ -143,6 +147,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "publish-features":
         queries.append(jobs.feature_publish_job(spark, args.source, args.sink, args.checkpoint, args.ttl_seconds,
                                                 _trigger(args)))
+    elif args.job == "feature-lifetimes":
+        queries.append(jobs.feature_lifetimes_job(spark, args.source, args.sink, args.checkpoint, args.ttl_seconds,
+                                                  _trigger(args)))
     elif args.job == "registered-queries":
         from pagetally.operators import registry
         from pagetally.operators.ingest import ingest_json_events

@@ -92,3 +92,87 @@ def lifetimes(times_us: list[int], ttl_us: int):
             out.append([start, 0])
         out[-1][1] += 1
     return [tuple(x) for x in out]
+
+
+# Java's Character.isWhitespace, as the landing rules define white space.
+def is_space(c: str) -> bool:
+    import unicodedata
+
+    if c in "\u00a0\u2007\u202f":
+        return False
+    return unicodedata.category(c) in ("Zs", "Zl", "Zp") or "\t" <= c <= "\r" or "\x1c" <= c <= "\x1f"
+
+
+def strip_space(s: str) -> str:
+    i, j = 0, len(s)
+    while i < j and is_space(s[i]):
+        i += 1
+    while j > i and is_space(s[j - 1]):
+        j -= 1
+    return s[i:j]
+
+
+def exact_int(s, bits):
+    import re
+
+    if s is None or not re.fullmatch(r"-?[0-9]+", s):
+        return None
+    v = int(s)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def positional_record(text):
+    """(reason, fields) of one positional value by the landing rules."""
+    if text is None:
+        return "malformed", None
+    t = strip_space(text)
+    if not (len(t) >= 2 and t[0] == "{" and t[-1] == "}"):
+        return "malformed", None
+    parts = t[1:-1].split(",")
+    if len(parts) != 6:
+        return "field_count", None
+    if any(":" not in p for p in parts):
+        return "malformed", None
+    vals = []
+    for p in parts:
+        raw = strip_space(p.split(":", 1)[1])
+        if raw == "null":
+            vals.append(None)
+        elif len(raw) >= 2 and raw[0] == '"' and raw[-1] == '"':
+            vals.append(raw[1:-1])
+        else:
+            vals.append(raw)
+    rt = exact_int(vals[5], 64)
+    if rt is None:
+        return "bad_time", None
+    return None, (vals[0], vals[1], vals[2], vals[3], exact_int(vals[4], 32), rt)
+
+
+def json_record(text):
+    """(reason, user_id, request_time) of one JSON value by the landing rules."""
+    import json
+
+    def reject(_):
+        raise ValueError
+
+    if text is None:
+        return "malformed", None, None
+    try:
+        obj = json.loads(text, parse_constant=reject)
+    except ValueError:
+        return "malformed", None, None
+    if not isinstance(obj, dict):
+        return "malformed", None, None
+
+    def as_text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    rt = as_text(obj.get("request_time"))
+    if rt is None:
+        return "missing_time", None, None
+    value = exact_int(rt, 64)
+    if value is None:
+        return "bad_time", None, None
+    return None, as_text(obj.get("user_id")), value

@@ -38,7 +38,9 @@ settings.load_profile("spark")
 def test_positional_parse_follows_rules(spark, values):
     got = {
         r.offset: (r.reason, None if r.reason else (r.user_id, r.page, r.title, r.point_type, r.click, r.request_time))
-        for r in ingest.parse_positional_events(as_log(spark, values)).collect()
+        for r in ingest.parse_positional_events(as_log(spark, values))
+        .select("offset", "reason", "user_id", "page", "title", "point_type", "click", "request_time")
+        .collect()
     }
     assert got == {i: positional_record(v) for i, v in enumerate(values)}
 
@@ -60,7 +62,8 @@ def json_value(draw):
 
 @given(st.lists(st.one_of(json_value(), st.none()), min_size=1, max_size=30))
 def test_json_parse_follows_rules(spark, values):
-    rows = ingest.parse_json_events(as_log(spark, values)).collect()
+    # Generated times may fall outside Python's datetime range; event_time is not collected.
+    rows = ingest.parse_json_events(as_log(spark, values)).select("offset", "reason", "user_id", "request_time").collect()
     got = {r.offset: (r.reason, None if r.reason else r.user_id, None if r.reason else r.request_time) for r in rows}
     assert got == {i: json_record(v) for i, v in enumerate(values)}
 

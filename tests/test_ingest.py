@@ -155,3 +155,12 @@ def test_reading_fewer_fields_keeps_the_same_records(spark, tables):
     full = Counter(tuple(r) for r in ingest.ingest_json_events(log).select(*cols).collect())
     narrow = Counter(tuple(r) for r in ingest.ingest_json_events(log, cols).collect())
     assert full == narrow
+
+
+def test_quarantine_malformed_splits_every_row(spark, tables):
+    from pagetally.plans.inputs import screen_log
+
+    parsed = ingest.parse_positional_events(screen_log(spark, tables))
+    good, bad = ingest.quarantine_malformed(parsed)
+    assert good.count() + bad.count() == parsed.count()
+    assert "reason" not in good.columns and bad.filter("reason IS NULL").count() == 0

@@ -33,7 +33,7 @@ RESULT = "struct<ids:array<int>,decoded:string>"
 class PieceEncoder(dict):
     """Maps a run of characters to its ids, as the bytes of 32-bit integers."""
 
-    def __init__(self, processor, remembered: int = 300_000):
+    def __init__(self, processor, remembered: int = 400_000):
         super().__init__()
         self.remembered = remembered
         self.older: dict[str, bytes] = {}
@@ -100,9 +100,11 @@ class PieceEncoder(dict):
 
     def encode_run(self, text: str) -> list[int]:
         """Ids of a text; characters without a piece become byte pieces."""
+        if text in self.ids and self.compatible("", text):
+            return [self.ids[text]]
         longest = [0] * len(text)
         for end, size in self.automaton.iter(text):
-            longest[end - size + 1] = max(longest[end - size + 1], size)
+            longest[end - size + 1] = size  # matches from one start come in order of their ends
         out: list[int] = []
         at = 0
         while at < len(text):
@@ -110,7 +112,7 @@ class PieceEncoder(dict):
                 to = at
                 while to < len(text) and longest[to]:
                     to += 1
-                out += [self.ids[p] for p in self.backtrack(text, longest, at, to)]
+                out += map(self.ids.__getitem__, self.backtrack(text, longest, at, to))
                 at = to
             else:
                 out += self.bytes[list(text[at].encode())].tolist()
@@ -121,13 +123,16 @@ class PieceEncoder(dict):
         """The one sequence of pieces over text[begin:end] whose neighbours are all compatible."""
         failed = bytearray((end - begin) // 8 + 1)
         pieces: list[str] = []
+        known = self.pairs.get
         at, piece = begin, text[begin : begin + longest[begin]]
         while at < end:
             last = pieces[-1] if pieces else ""
             while piece:
                 to = at + len(piece) - begin
-                if not failed[to >> 3] >> (to & 7) & 1 and self.compatible(last, piece):
-                    break
+                if not failed[to >> 3] >> (to & 7) & 1:
+                    fits = known((last, piece))
+                    if fits or fits is None and self.compatible(last, piece):
+                        break
                 piece = self.shorter(piece)
             if piece:
                 pieces.append(piece)

@@ -37,7 +37,7 @@ class CachedTokenizer:
     the tokenizer whole.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 350_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,6 +45,7 @@ class CachedTokenizer:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # a character stands for a byte
         for token, i in self.tokenizer.get_vocab().items():
             self.sizes[i] = len(token)
@@ -78,10 +79,16 @@ class CachedTokenizer:
         for i in whole:
             runs[i] = []
         if len(self.known) > self.remembered:
-            self.known.clear()
-        self.learn(list({r for own in runs for r in own}.difference(self.known)))
-        known = self.known
-        out = [b"".join([known[r] for r in own]) for own in runs]
+            self.older, self.known = self.known, {}
+        parts = [list(map(self.known.get, own)) for own in runs]
+        gaps = [[i for i, ids in enumerate(part) if ids is None] if None in part else [] for part in parts]
+        new = {own[i] for own, gap in zip(runs, gaps) for i in gap}
+        self.known.update((r, self.older[r]) for r in new if r in self.older)
+        self.learn([r for r in new if r not in self.known])
+        for own, part, gap in zip(runs, parts, gaps):
+            for i in gap:
+                part[i] = self.known[own[i]]
+        out = [b"".join(part) for part in parts]
         for i, ids in zip(whole, self.pack([texts[i] for i in whole])):
             out[i] = ids
         return out
@@ -168,7 +175,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records found through the index: its key column, ``start`` and ``tokens``.
 
     ``tokens`` are little-endian unsigned 32-bit ids; ``start`` counts the ids of all
-    records before. Each task reads the records of its part of the index.
+    records before. Each task reads the records of its part of the index. The first
+    position of each file is broadcast: one row per file, of which the writer makes no
+    more than there are shuffle partitions.
     """
     index = spark.read.parquet(f"{folder}/index")
     key = index.schema[0]
@@ -196,5 +205,5 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     out = T.StructType([key, *T._parse_datatype_string("part int, before long, tokens binary").fields])
-    found = index.mapInArrow(read, out).join(starts, "part")
+    found = index.mapInArrow(read, out).join(F.broadcast(starts), "part")
     return found.select(key.name, (F.col("base") + F.col("before")).alias("start"), "tokens")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import decontaminate, parity_join, pieces, repetition, token_records, warc
+from pagetally.llm import decontaminate, parity_join, pieces, quality, repetition, token_records, warc
 from pagetally.session import run_folder
 
 
@@ -89,3 +89,16 @@ def repetition_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: counts behind the rules on repeated text, and whether it is kept."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     return repetition.judge_repetition(docs).select("doc_id", "rules.*")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: quality score, the decision at 0.3, and whether the model could learn from it."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    model = quality.train_quality(docs, table(spark, tables, "labels"))
+    scored = quality.score_quality(docs, model, result="score")
+    return scored.select(
+        "doc_id",
+        quality.held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import decontaminate, parity_join, pieces, quality, repetition, token_records, warc
+from pagetally.llm import decontaminate, language_model, parity_join, pieces, quality, repetition, token_records, warc
 from pagetally.session import run_folder
 
 
@@ -102,3 +102,11 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: log10 probability by word counts and by the recurrent model."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    apart = F.coalesce(remainder == 1, F.lit(False))
+    found = language_model.score_texts(table(spark, tables, "documents"), ~apart)
+    return found.select("doc_id", apart.alias("held_out"), *found.columns[1:])

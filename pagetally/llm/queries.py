@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import decontaminate, language_model, parity_join, pieces, quality, repetition, token_records, warc
+from pagetally.llm import decontaminate, language_model, licences, parity_join, pieces, quality, repetition, token_records, warc
 from pagetally.session import run_folder
 
 
@@ -110,3 +110,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     apart = F.coalesce(remainder == 1, F.lit(False))
     found = language_model.score_texts(table(spark, tables, "documents"), ~apart)
     return found.select("doc_id", apart.alias("held_out"), *found.columns[1:])
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of a document that is a licence notice, with the licence it names."""
+    return licences.find_notices(table(spark, tables, "documents"))

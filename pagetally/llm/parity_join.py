@@ -27,6 +27,8 @@ from pagetally.llm.frames import unused_name
 from pagetally.llm.words import LOWER, mix, ranges, windows, word_blocks
 
 SKETCH_LONGS = 16
+#: Larger buckets are also cut by the runs of keys that their nodes have in common.
+SMALL_BUCKET = 16
 PROFILE = "struct<size:long,node:long,keys:array<long>,sketch:array<long>>"
 
 
@@ -146,6 +148,19 @@ _LONGS = pa.list_(pa.int64())
 _PROFILE_ARROW = pa.struct([("size", pa.int64()), ("node", pa.int64()), ("keys", _LONGS), ("sketch", _LONGS)])
 
 
+def _identity(text: Column, width: int) -> Column:
+    """struct(size, node) of each text."""
+
+    @F.arrow_udf("struct<size:long,node:long>")
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            parts = [(np.diff(f), nodes(h, f)) for h, f in shingle_sets(column, width)]
+            size, node = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*parts)) if parts else ([], [])
+            yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64())], ["size", "node"])
+
+    return sets(text)
+
+
 def _shingles(text: Column, width: int) -> Column:
     """struct(node, shingles) of each text."""
 
@@ -180,20 +195,17 @@ def similar_groups(
     Repeated rows stay repeated. Shingles are compared by 64-bit hashes.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    profiles = stored(rows.withColumn("p", profile(F.col("text"), width, percent)).select("id", "p.*"), "profiles")
-    grouped = profiles.where("size > 0").groupBy("node").agg(
-        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")]
-    )
+    profiled = rows.withColumn("p", profile(F.col("text"), width, percent)).select("id", "p.*").where("size > 0")
+    grouped = profiled.groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")])
     sets = stored(grouped, "nodes")
 
-    met = sets.select("node", F.explode("keys").alias("key"))
-    shared = stored(_with_leader(met).select("key", "node", "leader"), "buckets")
-    near = sets.join(shared.select("node").distinct(), "node", "left_semi")
+    shared = stored(_with_leader(sets.select("node", F.explode("keys").alias("key"))), "buckets")
+    own = shared.where(f"held > {SMALL_BUCKET}").groupBy("node").agg(F.array_sort(F.collect_list("key")).alias("keys"))
     runs = F.expr(
         "flatten(transform(array(2, 3), w -> transform(sequence(1, greatest(size(keys) - w + 1, 1)),"
         " i -> xxhash64(w, slice(keys, i, w)))))"
     )
-    finer = _with_leader(near.select("node", F.explode(runs).alias("key")))
+    finer = _with_leader(own.select("node", F.explode(runs).alias("key")))
     pairs = shared.select("node", "leader").union(finer.select("node", "leader")).where("node <> leader").distinct()
     links = _verify(pairs.toDF("a", "b"), sets, rows, width, percent)
     labels = components(links)
@@ -210,15 +222,15 @@ def similar_groups(
     named = sets.select("node", "id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component"))
     by_node = named.join(smallest, "root").select("node", "component")
-    found = profiles.select("id", "size", "node").join(by_node, "node", "left")
+    found = rows.withColumn("s", _identity(F.col("text"), width)).select("id", "s.*").join(by_node, "node", "left")
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component"))
 
 
 def _with_leader(met: DataFrame) -> DataFrame:
-    """Rows of (node, key) whose key has several nodes, with the smallest of them."""
-    leaders = met.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    return met.join(leaders.where("leader < last").drop("last"), "key")
+    """Rows of (node, key) whose key has several nodes, with the smallest of them and their number."""
+    leaders = met.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("held"))
+    return met.join(leaders.where("held > 1"), "key").select("key", "node", "leader", "held")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:

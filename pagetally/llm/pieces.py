@@ -152,20 +152,21 @@ class PieceEncoder(dict):
         return np.frombuffer(b"".join([self[r] for r in runs]), np.int32)
 
 
-_encoders: dict[str, tuple] = {}
+_encoders: dict[tuple[str, int], tuple] = {}
 
 
-def load_encoder(model_path: str) -> tuple:
+def load_encoder(model_path: str, remembered: int = 400_000) -> tuple:
     """(library's processor, encoder) of a model file, one of each per Python worker."""
-    if model_path not in _encoders:
+    key = model_path, remembered
+    if key not in _encoders:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        _encoders[model_path] = processor, PieceEncoder(processor)
-    return _encoders[model_path]
+        _encoders[key] = processor, PieceEncoder(processor, remembered)
+    return _encoders[key]
 
 
-def piece_ids(text: Column | str, model_path: str) -> Column:
+def piece_ids(text: Column | str, model_path: str, remembered: int = 400_000) -> Column:
     """struct(ids, decoded): the ids of each whole text, and the text these ids decode to.
 
     NULL and empty texts have no ids and decode to an empty text.
@@ -173,7 +174,7 @@ def piece_ids(text: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf(RESULT)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor, encoder = load_encoder(model_path)
+        processor, encoder = load_encoder(model_path, remembered)
         for batch in batches:
             ids = [encoder.encode(t or "") for t in batch.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
@@ -189,6 +190,12 @@ def piece_ids(text: Column | str, model_path: str) -> Column:
     return encode(text)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", result: str = "pieces") -> DataFrame:
-    """Add ``piece_ids`` of a text column to every row; repeated rows stay repeated."""
-    return with_result(docs, result, piece_ids(F.col(text), model_path))
+def encode_pieces(
+    docs: DataFrame, model_path: str, text: str = "text", result: str = "pieces", remembered: int = 400_000
+) -> DataFrame:
+    """Add ``piece_ids`` of a text column to every row; repeated rows stay repeated.
+
+    Each Python worker keeps the ids of up to twice ``remembered`` runs, also for later
+    tasks: about 200 bytes each. Fewer cost time only.
+    """
+    return with_result(docs, result, piece_ids(F.col(text), model_path, remembered))

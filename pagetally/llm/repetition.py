@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.frames import with_result
-from pagetally.llm.words import BLANKS, PLAIN, Words, byte_table, mix, split_words, text_blocks
+from pagetally.llm.words import PLAIN, Words, byte_table, mix, split_words, text_blocks
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered", "longest_repeat")
 RESULT = f"struct<{','.join(f'{f}:long' for f in FIELDS)}>"

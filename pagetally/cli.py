@@ -66,7 +66,6 @@ def main(argv: list[str] | None = None) -> int:
     common(p)
     p.add_argument("--format", choices=["json", "positional"], default="positional")
     p.add_argument("--size", default="5 seconds")
-    p.add_argument("--delay", default="0 seconds")
     p.add_argument("--metric", choices=["uv", "pv"], default="uv")
 
     p = sub.add_parser("page-counts", help="PV/UV per page and window, upserted per batch")
@@ -79,7 +78,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--offset-hours", type=int, default=8)
     p.add_argument("--point-type", default="screen")
     p.add_argument("--action", default="recharge")
-    p.add_argument("--delay", default="0 seconds")
 
     p = sub.add_parser("keyword-intercept", help="intercept messages against the keyword history")
     common(p)
@@ -106,7 +104,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--sink", required=True)
     p.add_argument("--checkpoint", default=None, help="with --stream: one checkpoint folder per spec below it")
     p.add_argument("--stream", action="store_true", help="run every spec as its own streaming query")
-    p.add_argument("--delay", default="0 seconds")
     p.add_argument("--kafka-bootstrap", default=None)
     p.add_argument("--starting-offsets", default=None)
     p.add_argument("--starting-timestamp", default=None)
@@ -133,13 +130,13 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.job == "leaderboard":
         queries.append(jobs.leaderboard_job(spark, args.source, args.sink, args.checkpoint, args.format,
-                                            args.size, args.delay, args.metric, _trigger(args)))
+                                            args.size, args.metric, _trigger(args)))
     elif args.job == "page-counts":
         queries.append(jobs.upserted_page_counts_job(spark, args.source, args.sink, args.checkpoint, args.size,
                                                      _trigger(args)))
     elif args.job == "target-count":
         queries.append(jobs.target_action_job(spark, args.source, args.sink, args.checkpoint, args.size,
-                                              args.offset_hours, args.point_type, args.action, args.delay,
+                                              args.offset_hours, args.point_type, args.action,
                                               _trigger(args)))
     elif args.job == "keyword-intercept":
         queries.extend(jobs.keyword_intercept_job(spark, args.source, args.updates, args.sink, args.checkpoint,
@@ -157,9 +154,8 @@ def main(argv: list[str] | None = None) -> int:
 
         landed_path = f"{args.sink.rstrip('/')}/landed_events"
         ingest_json_events(read_log(spark, args.source)).write.parquet(landed_path)
-        landed = spark.read.parquet(landed_path)
         compacted = registry.registry_compact(registry.read_registry(spark, args.registry))
-        _, report = registry.run_registered_queries(spark, landed, compacted, args.as_of_ms, f"{args.sink}/queries")
+        _, report = registry.run_registered_queries(spark, landed_path, compacted, args.as_of_ms, f"{args.sink}/queries")
         print(json.dumps(report.__dict__))
     elif args.job == "spec-reports":
         from pagetally.operators import specs
@@ -169,14 +165,14 @@ def main(argv: list[str] | None = None) -> int:
         spec_list = specs.load_specs(spark.read.schema(QUERY_SPECS_SCHEMA).parquet(args.specs))
         if args.stream:
             started, failed = jobs.spec_report_streams(
-                spark, args.source, spec_list, args.sink, args.checkpoint, args.delay, _trigger(args), _kafka(args)
+                spark, args.source, spec_list, args.sink, args.checkpoint, _trigger(args), _kafka(args)
             )
             print(json.dumps({"started": len(started), "failed": failed}))
             queries.extend(started)
         else:
-            log_df = read_log(spark, args.source)
-            shared = specs.declare_shared_table(log_df, spec_list)
-            _, report = specs.run_query_specs(spark, log_df, spec_list, args.sink, shared=shared)
+            declared = f"{args.sink.rstrip('/')}/_declared"
+            specs.declare_shared_table(read_log(spark, args.source), spec_list).write.parquet(declared)
+            _, report = specs.run_query_specs(spark, declared, spec_list, args.sink)
             print(json.dumps(report.__dict__))
     elif args.job == "export-page-counts":
         from pagetally.operators import export, traffic

@@ -29,11 +29,16 @@ def string_struct(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in dict.fromkeys(fields)])
 
 
+# Stands behind the text inside the array. It is only read when the text before it
+# closed everything that it opened, so no stray bracket can end the array early.
+_SENTINEL = "\u0001end"
+
+
 def parse_array(text: Column, fields: list[str]) -> Column:
-    """from_json of '[' + text + ']' as an array of string structs (see module doc)."""
+    """from_json of '[' + text + sentinel object + ']' as an array of string structs."""
     return F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        T.ArrayType(string_struct(fields)),
+        F.concat(F.lit("["), text, F.lit(',{"\\u0001end":"1"}]')),
+        T.ArrayType(string_struct([*fields, _SENTINEL])),
         STRICT_JSON_OPTIONS,
     )
 
@@ -42,7 +47,8 @@ def single_object(text: Column, parsed: Column) -> Column:
     """The one object of ``parsed`` (from ``parse_array``) when text is exactly
     one JSON object, else NULL. Pass ``parsed`` as a column computed in an
     earlier projection so the parse runs once per row."""
-    return F.when(text.rlike(_OBJECT_SHAPE) & (F.size(parsed) == 1), parsed.getItem(0))
+    ended = F.coalesce(F.try_element_at(parsed, F.lit(2)).getField(_SENTINEL) == "1", F.lit(False))
+    return F.when(text.rlike(_OBJECT_SHAPE) & (F.size(parsed) == 2) & ended, parsed.getItem(0))
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:

@@ -18,7 +18,7 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u205f\u3000"
 )
 
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"\A-?[0-9]+\z"
 
 
 def utf8_text(binary: Column) -> Column:

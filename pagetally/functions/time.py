@@ -13,7 +13,7 @@ _MAX_MS = 9223372036854775
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a UTC timestamp; NULL when out of Spark's range."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def tumbling(ts: Column, size: str) -> Column:

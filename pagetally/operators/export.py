@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.time import iso_utc_millis
 from pagetally.schemas import EVENT_FIELDS
+from pagetally.sources.tables import path_exists
 
 
 def publish_events(events: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -45,15 +46,25 @@ def page_count_documents(counts: DataFrame) -> DataFrame:
     )
 
 
+def exported_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The newest exported request of each document: doc_id, run, value."""
+    start = '{"index":'
+    files = spark.read.option("basePath", path).schema("value string, run bigint").option("lineSep", start).text(f"{path}/run=*")
+    requests = files.where("value <> ''").select(F.concat(F.lit(start), F.rtrim(F.translate("value", "\r", ""), F.lit("\n"))).alias("value"), "run")
+    named = requests.select(F.get_json_object(F.substring_index("value", "\n", 1), "$.index._id").alias("doc_id"), "run", "value")
+    return named.groupBy("doc_id").agg(F.max_by(F.struct("run", "value"), "run").alias("r")).select("doc_id", "r.*")
+
+
 def export_documents(documents: DataFrame, path: str, index: str = "page_counts", max_actions: int = 1) -> None:
     """Write documents as newline-delimited bulk-index requests.
 
-    Every document becomes an 'index' action with its id plus its source,
-    so sending the files of a rerun replaces documents by id instead of
-    adding copies. Each file holds at most ``max_actions`` documents, one
-    bulk request per file. ``path`` must not exist yet; every run writes its
-    own folder.
+    Every document becomes an 'index' action with its id plus its source. Each file
+    holds at most ``max_actions`` documents, one bulk request per file. An export to
+    a folder that holds earlier ones adds a folder ``run=<n>`` with the documents that
+    are new or differ, so the newest request of an id is always its current document
+    (``exported_documents``), and a repeated export adds nothing.
     """
+    spark = documents.sparkSession
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
     )
@@ -65,9 +76,10 @@ def export_documents(documents: DataFrame, path: str, index: str = "page_counts"
         ),
         {"timeZone": "UTC"},
     )
-    (
-        documents.select(F.concat_ws("\n", action, source).alias("value"))
-        .write
-        .option("maxRecordsPerFile", str(max_actions))
-        .text(path)
-    )
+    requests = documents.select("doc_id", F.concat_ws("\n", action, source).alias("value"))
+    run = 0
+    if path_exists(spark, path):
+        earlier = exported_documents(spark, path)
+        run = (earlier.agg(F.max("run")).first()[0] or 0) + 1
+        requests = requests.join(earlier.select("doc_id", "value"), ["doc_id", "value"], "left_anti")
+    requests.select("value").write.option("maxRecordsPerFile", str(max_actions)).text(f"{path}/run={run}")

@@ -41,25 +41,17 @@ SCREEN_EVENT_COLUMNS = [
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "arrival_time", "value", "reason"]
 
 
-def spread_small_input(log: DataFrame, keys: list[str] = RECORD_KEY) -> DataFrame:
-    """Hash-partition a batch input by record key when it has fewer splits than cores.
-
-    A log archived as one small file (one row group) is one input split, and
-    the parse would run in one task; spreading it lets the parse use every
-    core. Inputs that already have enough splits (any large archive) are left
-    alone, so the only shuffle they pay is the de-duplication of parsed,
-    narrow rows.
+PARSE_PARTITIONS = "pagetally.parse.partitions"
+
+
+def spread_records(log: DataFrame, keys: list[str] = RECORD_KEY) -> DataFrame:
+    """Deal a batch log over as many tasks as the session setting ``pagetally.parse.partitions`` says.
+
+    Useful for a log archived as one file with one row group, which Spark can only
+    read in one task. Unset, the log keeps its input splits and is not shuffled.
     """
-    if log.isStreaming:
-        return log
-    try:
-        cores = log.sparkSession.sparkContext.defaultParallelism
-        splits = log.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep their input splits
-        return log
-    if splits >= cores:
-        return log
-    return log.repartition(cores, *keys)
+    partitions = log.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return log if log.isStreaming or not partitions else log.repartition(int(partitions), *keys)
 
 
 def evaluate_once(parsed: DataFrame) -> DataFrame:
@@ -86,7 +78,7 @@ def parse_json_events(log: DataFrame, fields: list[str] | None = None) -> DataFr
     or bad_time). Copies are not removed here. Select rows with ``good_rows``
     or ``rejected_rows``, which fence the parse so it runs once per record.
     """
-    staged = spread_small_input(log).select(
+    staged = spread_records(log).select(
         "topic",
         "partition",
         "offset",
@@ -185,7 +177,7 @@ def parse_positional_events(log: DataFrame) -> DataFrame:
     trimmed = strip_whitespace(text)
     braced = trimmed.startswith("{") & trimmed.endswith("}") & (F.length(trimmed) >= 2)
     inner = F.when(braced, F.substring(trimmed, 2, F.length(trimmed) - 2))
-    staged = spread_small_input(log).select(
+    staged = spread_records(log).select(
         "topic",
         "partition",
         "offset",
@@ -259,7 +251,7 @@ def declared_table(
     """
     fields = [f.strip() for f in fields]
     types = [t.strip().lower() for t in types] if types else ["string"] * len(fields)
-    staged = spread_small_input(log).select(
+    staged = spread_records(log).select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"),
         utf8_text(F.col("value")).alias("_text"),
     )
@@ -279,7 +271,7 @@ def declared_table(
 
 __all__ = [
     "RECORD_KEY",
-    "spread_small_input",
+    "spread_records",
     "good_rows",
     "rejected_rows",
     "parse_json_events",

@@ -30,9 +30,6 @@ from pagetally.functions.text import literal_contains
 INITIAL_KEYWORD = "java"
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_SALTS = 8
-# Keyword sets up to this size are broadcast to every task at once; larger
-# sets are processed in batches of this size and the results unioned.
-BROADCAST_KEYWORD_LIMIT = 10_000
 
 
 def keyword_intercept(messages: DataFrame, keyword: str = INITIAL_KEYWORD) -> DataFrame:
@@ -217,16 +214,12 @@ def keyword_hit_counts(
     )
 
 
-def keyword_what_if(
-    messages: DataFrame, updates: DataFrame, initial: str = INITIAL_KEYWORD,
-    keyword_limit: int = BROADCAST_KEYWORD_LIMIT,
-) -> DataFrame:
+def keyword_what_if(messages: DataFrame, updates: DataFrame, initial: str = INITIAL_KEYWORD) -> DataFrame:
     """For the initial keyword and every keyword ever sent: messages it would hit.
 
-    Messages are first folded to (text, rows) so repeated texts are tested
-    once. The distinct keyword set is counted first; it is broadcast whole when
-    it holds at most ``keyword_limit`` keywords, else in hash-assigned batches
-    of about half that size, each broadcast on its own. Columns: keyword, n_updates, n_hits.
+    Each distinct text is cut into its substrings of the few lengths that keywords
+    have, which then join the keywords by equality; a text that holds a keyword twice
+    counts once. The empty keyword hits every text. Columns: keyword, n_updates, n_hits.
     """
     spark = messages.sparkSession
     sent = updates.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_updates"))
@@ -234,24 +227,16 @@ def keyword_what_if(
     keywords = sent.join(initial_df, "keyword", "full_outer").select(
         "keyword", F.coalesce("n_updates", F.lit(0)).cast("bigint").alias("n_updates")
     )
-    texts = messages.filter(F.col("text").isNotNull()).groupBy("text").agg(
-        F.count(F.lit(1)).alias("_rows")
+    texts = messages.filter(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("_rows"))
+    lengths = [r[0] for r in keywords.where("keyword <> ''").select(F.length("keyword")).distinct().collect()]
+    pieces = F.expr(
+        f"array_distinct(flatten(transform(array({', '.join(map(str, sorted(lengths))) or 'CAST(NULL AS INT)'}), n -> "
+        "IF(n <= length(text), transform(sequence(1, length(text) - n + 1), i -> substring(text, i, n)), "
+        "CAST(array() AS array<string>)))))"
     )
-    n_keywords = keywords.count()
-    if n_keywords <= keyword_limit:
-        batches = [keywords.select("keyword")]
-    else:
-        # Hash the keywords into twice as many batches as the limit needs, so
-        # each batch holds about half the limit.
-        n_batches = 2 * ((n_keywords + keyword_limit - 1) // keyword_limit)
-        hashed = keywords.select("keyword", F.pmod(F.xxhash64("keyword"), F.lit(n_batches)).alias("_batch"))
-        batches = [hashed.filter(F.col("_batch") == i).select("keyword") for i in range(n_batches)]
-    hits = None
-    for batch in batches:
-        part = texts.join(F.broadcast(batch), F.contains(texts["text"], batch["keyword"])).groupBy(
-            "keyword"
-        ).agg(F.sum("_rows").alias("n_hits"))
-        hits = part if hits is None else hits.unionByName(part)
-    return keywords.join(hits, "keyword", "left").select(
+    held = texts.select("_rows", F.explode(pieces).alias("keyword"))
+    hits = held.join(keywords.select("keyword"), "keyword", "left_semi").groupBy("keyword").agg(F.sum("_rows").alias("n_hits"))
+    everything = texts.agg(F.sum("_rows").alias("n_hits")).select(F.lit("").alias("keyword"), "n_hits")
+    return keywords.join(hits.unionByName(everything), "keyword", "left").select(
         "keyword", "n_updates", F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits")
     )

@@ -88,9 +88,19 @@ def result_as_json(result: DataFrame) -> DataFrame:
     )
 
 
-def run_sql_to_output(
-    spark: SparkSession, sql: str, output_path: str, label_cols: dict
-) -> None:
+def session_with_table(spark: SparkSession, path: str, name: str, shape=None) -> SparkSession:
+    """A new session in which the Parquet table at ``path`` is the only view, under ``name``.
+
+    ``shape`` may turn the stored table into what the view shows.
+    """
+    alone = spark.newSession()
+    alone.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    stored = alone.read.parquet(path)
+    (shape(stored) if shape else stored).createOrReplaceTempView(name)
+    return alone
+
+
+def run_sql_to_output(spark: SparkSession, sql: str, output_path: str, label_cols: dict) -> None:
     """Run one SQL text and write its rows as (labels..., result JSON) to a folder.
 
     Raises whatever Spark raises when the SQL fails to parse, analyse or run.
@@ -104,22 +114,22 @@ def run_sql_to_output(
 
 def run_registered_queries(
     spark: SparkSession,
-    landed_events: DataFrame,
+    landed_path: str,
     compacted: DataFrame,
     as_of_ms: int,
     output_root: str,
 ) -> tuple[list[str], QueryRunReport]:
-    """Run every stored, unexpired query over ``landed_events``.
+    """Run every stored, unexpired query over the landed events at ``landed_path``.
 
     The registry is a control table of stored queries; its compacted rows are
-    the list of jobs to run, so they are collected to the driver. The events
-    are exposed to each query as the view ``landed_events``. Each query writes
+    the list of jobs to run, so they are collected to the driver. Each query runs
+    in a session that has the view ``landed_events`` and no other, and writes
     its rows to its own folder under ``output_root``; a query whose SQL fails
     is reported and yields no rows. Returns the written folders and a report.
     """
     report = QueryRunReport()
     rows = compacted.collect()
-    landed_events.createOrReplaceTempView("landed_events")
+    alone = session_with_table(spark, landed_path, "landed_events")
     written = []
     for i, r in enumerate(sorted(rows, key=lambda r: r["query_id"])):
         qid = r["query_id"]
@@ -131,7 +141,7 @@ def run_registered_queries(
             continue
         path = f"{output_root}/q{i:05d}"
         try:
-            run_sql_to_output(spark, r["sql"], path, {"query_id": qid, "version": int(r["version"])})
+            run_sql_to_output(alone, r["sql"], path, {"query_id": qid, "version": int(r["version"])})
         except Exception as exc:  # the stored SQL is data; any failure is reported
             report.failed[qid] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
             log.warning("stored query %s failed: %s", qid, report.failed[qid])

@@ -75,8 +75,11 @@ def read_app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_app_log_from_offsets(
     spark: SparkSession, tables_dir: str, start: dict[int, int] | None = None, default_start: int = 100
 ) -> DataFrame:
-    """Records from given per-partition offsets; by default offset 100 everywhere."""
-    return replay_from_offsets(app_log(spark, tables_dir), start or {}, default_start=default_start)
+    """Records from given per-partition offsets; without any, offset 100 everywhere.
+
+    Partitions absent from a given map start at their earliest record.
+    """
+    return replay_from_offsets(app_log(spark, tables_dir), start, default_start if start is None else None)
 
 
 def replay_app_log_from_time(

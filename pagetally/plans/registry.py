@@ -72,9 +72,8 @@ def registered_queries_job(
     root = output_root or run_folder(spark, "registered-queries")
     landed_path = f"{root}/landed_events"
     app_events(spark, tables_dir).write.parquet(landed_path)
-    landed = spark.read.parquet(landed_path)
     compacted = registry.registry_compact(table(spark, tables_dir, "registry_log"))
-    paths, report = registry.run_registered_queries(spark, landed, compacted, as_of_ms, f"{root}/queries")
+    paths, report = registry.run_registered_queries(spark, landed_path, compacted, as_of_ms, f"{root}/queries")
     write_report(spark, report, f"{root}/report")
     return _union_outputs(spark, paths, "query_id string, version bigint, result string")
 
@@ -89,8 +88,7 @@ def spec_reports_job(spark: SparkSession, tables_dir: str, output_root: str | No
     log_df = app_log(spark, tables_dir)
     shared_path = f"{root}/declared"
     specs.declare_shared_table(log_df, spec_list).write.parquet(shared_path)
-    shared = spark.read.parquet(shared_path)
-    paths, report = specs.run_query_specs(spark, log_df, spec_list, f"{root}/specs", shared=shared)
+    paths, report = specs.run_query_specs(spark, shared_path, spec_list, f"{root}/specs")
     write_report(spark, report, f"{root}/report")
     return _union_outputs(spark, paths, "spec_id string, result string")
 
@@ -106,26 +104,26 @@ def spec_features_job(
     Each result row is one write keyed by its first column (as text). A
     listed feature names a result column (by name, else by position) whose
     value is stored as text. All rows of one run are written at the run's
-    time; within a key, rows are applied in the order of the result's first
-    timestamp column when it has one, so later windows win. The hash lives
-    ``ttl_seconds`` from the run. Columns: spec_id, key, feature, value,
-    written_at, expires_at.
+    time; within a key, rows apply in the order of the result's first timestamp
+    column when it has one, so later windows win, and rows of equal or no time
+    in the order of their JSON text. The hash lives ``ttl_seconds`` from the run.
+    Specs that fail publish nothing and are listed in the run's report. Columns:
+    spec_id, key, feature, value, written_at, expires_at.
     """
     root = output_root or run_folder(spark, "spec-features")
     spec_list = [s for s in specs.load_specs(table(spark, tables_dir, "query_specs")) if s.features]
     log_df = app_log(spark, tables_dir)
     shared_path = f"{root}/declared"
     specs.declare_shared_table(log_df, spec_list).write.parquet(shared_path)
-    shared = spark.read.parquet(shared_path)
     run_time = spark.sql("SELECT current_timestamp() AS t").first()[0]
-    parts = []
+    parts, report = [], registry.QueryRunReport()
     for spec in spec_list:
-        specs.spec_view(shared, spec)
         try:
-            result = spark.sql(spec.sql)
+            result = specs.spec_session(spark, shared_path, spec).sql(spec.sql)
             names = result.columns
             time_cols = [f.name for f in result.schema.fields if f.dataType.typeName() == "timestamp"]
-            order = F.col(f"`{time_cols[0]}`") if time_cols else F.lit(None).cast("timestamp")
+            moment = F.col(f"`{time_cols[0]}`") if time_cols else F.lit(None).cast("timestamp")
+            order = F.struct(moment.alias("moment"), registry.result_as_json(result).alias("row"))
             pairs = []
             for i, feat in enumerate(spec.features):
                 col = feat if feat in names else (names[i] if i < len(names) else None)
@@ -147,9 +145,12 @@ def spec_features_job(
                 F.lit(run_time).alias("written_at"),
                 (F.lit(run_time) + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
             ).write.parquet(path)
-        except Exception:  # a spec's SQL is data; a failing spec publishes nothing
+        except Exception as exc:  # a spec's SQL is data; any failure is reported
+            report.failed[spec.spec_id] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
             continue
+        report.ran.append(spec.spec_id)
         parts.append(path)
+    write_report(spark, report, f"{root}/report")
     return _union_outputs(
         spark, parts, "spec_id string, key string, feature string, value string, written_at timestamp, expires_at timestamp"
     )

@@ -8,7 +8,7 @@ from pagetally.plans import ingest, traffic
 
 def read_docs(path):
     docs = []
-    for f in glob.glob(os.path.join(path, "part-*")):
+    for f in glob.glob(os.path.join(path, "run=*", "part-*")):
         lines = open(f, encoding="utf-8").read().splitlines()
         assert len(lines) % 2 == 0 and len(lines) // 2 <= 3
         for action, source in zip(lines[0::2], lines[1::2]):
@@ -22,9 +22,8 @@ def test_bulk_files_and_rerun_replaces(spark, tables, scratch):
     ids = [r.doc_id for r in first.collect()]
     assert len(ids) == len(set(ids))
     docs = read_docs(out)
-    traffic.export_page_counts(spark, tables, os.path.join(scratch, "docs_again"), max_actions=3)
-    again = read_docs(os.path.join(scratch, "docs_again"))
-    assert sorted(d[0] for d in again) == sorted(d[0] for d in docs) == sorted(ids)
+    traffic.export_page_counts(spark, tables, out, max_actions=3)
+    assert sorted(d[0] for d in read_docs(out)) == sorted(d[0] for d in docs) == sorted(ids)
     assert all(d[1]["window_end"].endswith("Z") for d in docs)
     pv = {(r.page, r.window_end): r.pv for r in traffic.page_pv(spark, tables).collect()}
     assert sorted(r["count"] for r in first.collect()) == sorted(pv.values())

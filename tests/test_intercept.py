@@ -64,7 +64,3 @@ def test_what_if(spark, tables):
     got = {r.keyword: (r.n_updates, r.n_hits) for r in plans.keyword_what_if(spark, tables).collect()}
     words = set(ups) | {"java"}
     assert got == {w: (ups.count(w), sum(1 for t in msgs if t is not None and w in t)) for w in words}
-    batched = intercept.keyword_what_if(
-        table(spark, tables, "chat_messages"), table(spark, tables, "keyword_updates"), keyword_limit=2
-    )
-    assert {r.keyword: (r.n_updates, r.n_hits) for r in batched.collect()} == got

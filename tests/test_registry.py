@@ -76,3 +76,27 @@ def test_append_then_compact_round_trip(spark, scratch):
     compacted = {r.query_id: r for r in registry.registry_upsert(registry.read_registry(spark, path)).collect()}
     assert compacted["q1"].version == 2 and compacted["q1"].sql is None and compacted["q1"].expiry_ms == 5
     assert compacted["Q1"].sql == "SELECT 2 AS a"
+
+
+def test_stored_sql_sees_its_own_table_only(spark, tables, scratch):
+    from dataclasses import replace
+
+    from pagetally.operators import specs
+    from pagetally.plans.inputs import app_log, table
+
+    one, two = specs.load_specs(table(spark, tables, "query_specs"))[:2]
+    two = replace(two, table_name=f"{one.table_name}_other", sql=f"SELECT count(*) AS n FROM {one.table_name}")
+    specs.declare_shared_table(app_log(spark, tables), [one, two]).write.parquet(f"{scratch}/declared")
+    _, report = specs.run_query_specs(spark, f"{scratch}/declared", [one, two], f"{scratch}/out")
+    assert report.ran == [one.spec_id] and list(report.failed) == [two.spec_id]
+
+
+def test_spec_features_have_values(spark, tables):
+    from pagetally.plans import registry
+
+    rows = registry.spec_features_job(spark, tables).collect()
+    by_spec = {}
+    for r in rows:
+        by_spec.setdefault(r.spec_id, []).append(r.value)
+    assert len(by_spec) >= 2
+    assert all(any(v is not None for v in values) for values in by_spec.values())

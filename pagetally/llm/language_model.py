@@ -33,7 +33,7 @@ WORDS = SYMBOLS - BUCKETS
 END = 0  # symbol, and word value, of the end of a document
 SLOTS = 1 << 21
 MOST_FREQUENT = 1 << 20
-BLOCK = 8 << 20
+STREAM = 1 << 20  # symbols that are dealt over the lanes at once
 
 
 def endings(words: Words) -> np.ndarray:
@@ -153,12 +153,18 @@ def train_network(docs: DataFrame, lexicon: Lexicon, key: str, text: str, rounds
             own.load(start.value.flat())
             trainer, read = Trainer(own, rate / (1 + number), lanes=512), 0
             for batch in batches:
-                for words in word_blocks(batch.column(0), LOWER, BLOCK):
+                waiting, held = [], 0
+                for words in word_blocks(batch.column(0), LOWER):
                     _, _, symbols = lookup.value.find(words.hash)
                     symbols = np.where(symbols < 0, WORDS + endings(words), symbols)
-                    stream, _ = with_ends(words, symbols, END)
-                    trainer.learn(stream, END)
-                    read += len(stream)
+                    waiting.append(with_ends(words, symbols, END)[0])
+                    held += len(waiting[-1])
+                    if held >= STREAM:
+                        trainer.learn(np.concatenate(waiting), END)
+                        read, waiting, held = read + held, [], 0
+                if held:
+                    trainer.learn(np.concatenate(waiting), END)
+                    read += held
             if read:
                 weights = pa.array([own.flat().astype(np.float64) * read], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([weights, pa.array([float(read)])], names=["w", "n"])
@@ -199,32 +205,34 @@ def score_texts(docs: DataFrame, learn_from, key: str = "doc_id", text: str = "t
         share = np.log10(lexicon.bucket_totals)
         end_log = math.log10(lexicon.symbol_counts[END] + 0.5)
         for column in batches:
-            parts = []
-            for words in word_blocks(column, LOWER, BLOCK):
+            counted, streams, rare_words = [], [np.zeros(0, np.int16)], [np.zeros(0, np.uint64)]
+            for words in word_blocks(column, LOWER):
                 known, counts, symbols = lexicon.find(words.hash)
                 logs = np.where(known, np.log10(counts + 0.5), 0)
                 bucket = endings(words)
                 tail = symbols < 0
                 inside = np.where(tail, logs - share[bucket], 0)
-                stream, first = with_ends(words, np.where(tail, WORDS + bucket, symbols), END)
+                streams.append(with_ends(words, np.where(tail, WORDS + bucket, symbols).astype(np.int16), END)[0])
+                rare_words.append(words.hash[~known])
                 per_row = lambda v: np.diff(np.concatenate([[0], np.cumsum(v)])[words.first])
-                rare = per_row(~known)
-                parts.append(
-                    pa.StructArray.from_arrays(
-                        [
-                            pa.array(words.counts + 1),
-                            pa.array(per_row(known) + (lexicon.symbol_counts[END] > 0)),
-                            pa.array(per_row(logs) + end_log),
-                            pa.array(per_row(inside) + score_documents(model, stream, first, END) / math.log(10)),
-                            pa.ListArray.from_arrays(
-                                pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()),
-                                pa.array(words.hash[~known].view(np.int64)),
-                            ),
-                        ],
-                        ["n_tokens", "n_known", "count_log", "model_log", "rare"],
-                    )
-                )
-            yield pa.concat_arrays(parts) if parts else pa.array([], _ARROW)
+                counted.append([words.counts + 1, per_row(known), per_row(logs), per_row(inside), per_row(~known)])
+            if not counted:
+                yield pa.array([], _ARROW)
+                continue
+            size, known, logs, inside, rare = (np.concatenate(c) for c in zip(*counted))
+            first = np.concatenate([[0], np.cumsum(size)])
+            natural = score_documents(model, np.concatenate(streams), first, END)
+            places = pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32())
+            yield pa.StructArray.from_arrays(
+                [
+                    pa.array(size),
+                    pa.array(known + (lexicon.symbol_counts[END] > 0)),
+                    pa.array(logs + end_log),
+                    pa.array(inside + natural / math.log(10)),
+                    pa.ListArray.from_arrays(places, pa.array(np.concatenate(rare_words).view(np.int64))),
+                ],
+                ["n_tokens", "n_known", "count_log", "model_log", "rare"],
+            )
 
     scored = rows.withColumn("s", score("text")).select("id", F.monotonically_increasing_id().alias("row"), "s.*")
     scored = stored(scored, "scored")

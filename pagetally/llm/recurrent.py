@@ -13,12 +13,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(1, keepdims=True)
-    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
     return x
 
 
+def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-softmax of one entry per row."""
+    x -= x.max(1, keepdims=True)
+    own = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    return own - np.log(x.sum(1))
+
+
 class RecurrentModel:
     """Weights: input rows per symbol, recurrent matrix, class layer and one layer per class."""
 
@@ -61,14 +70,14 @@ class RecurrentModel:
     def log_probability(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each target after each state."""
         kind = targets // self.width
-        out = _log_softmax(states @ self.weights["class"] + self.weights["class_bias"])[np.arange(len(kind)), kind]
+        out = _log_chance(states @ self.weights["class"] + self.weights["class_bias"], kind)
         order = np.argsort(kind.astype(np.int16), kind="stable")
         ends = np.cumsum(np.bincount(kind, minlength=self.classes))
         for c, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
             if b > a:
                 own = order[a:b]
-                inner = _log_softmax(states[own] @ self.weights["word"][c] + self.weights["word_bias"][c])
-                out[own] += inner[np.arange(b - a), targets[own] % self.width]
+                inner = states[own] @ self.weights["word"][c] + self.weights["word_bias"][c]
+                out[own] += _log_chance(inner, targets[own] % self.width)
         return out
 
     def gradients(self, state: np.ndarray, given: np.ndarray, targets: np.ndarray, start: int) -> tuple[dict, np.ndarray]:
@@ -88,7 +97,7 @@ class RecurrentModel:
         flat, goal = after.reshape(-1, n), targets.ravel()
         kind = goal // self.width
         scale = np.float32(1 / len(goal))
-        error = np.exp(_log_softmax(flat @ w["class"] + w["class_bias"]))
+        error = _softmax(flat @ w["class"] + w["class_bias"])
         error[np.arange(len(goal)), kind] -= 1
         error *= scale
         grad = {"class": flat.T @ error, "class_bias": error.sum(0)}
@@ -100,7 +109,7 @@ class RecurrentModel:
             if b > a:
                 own = order[a:b]
                 h = flat[own]
-                error = np.exp(_log_softmax(h @ w["word"][c] + w["word_bias"][c]))
+                error = _softmax(h @ w["word"][c] + w["word_bias"][c])
                 error[np.arange(b - a), goal[own] % self.width] -= 1
                 error *= scale
                 grad["word"][c], grad["word_bias"][c] = h.T @ error, error.sum(0)

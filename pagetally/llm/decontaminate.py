@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.frames import unused_name, with_result
-from pagetally.llm.words import LETTERS, Words, word_blocks
+from pagetally.llm.words import LETTERS, Words, ranges, word_blocks
 from pagetally.session import run_folder
 
 RESULT = "struct<n_words:long,n_hit:long,items:array<string>,spans:array<struct<begin:int,end:int>>>"
@@ -37,6 +37,10 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+
 class PassageFinder:
     """An automaton over all word windows of a set of items."""
 
@@ -48,7 +52,7 @@ class PassageFinder:
         self.vocabulary = np.unique(hashes)
         names = iter(name for name, _ in items)
         for block in blocks:
-            text = self.symbols(block.hash)
+            text = _text(self.codes(block.hash))
             for begin, end in zip(block.first, block.first[1:]):
                 name = next(names)
                 for at in range(begin, max(end - width + 1, min(begin + 1, end))):
@@ -56,29 +60,38 @@ class PassageFinder:
         for pattern, own in owners.items():
             self.automaton.add_word(pattern, (len(pattern), own))
         self.automaton.make_automaton()
+        self.shortest = min(map(len, owners), default=1)
 
-    def symbols(self, hashes: np.ndarray) -> str:
-        """One character per word; U+0000 for words that no item has."""
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """One code point per word; 0 for words that no item has."""
         if not len(self.vocabulary):
-            return "\0" * len(hashes)
+            return np.zeros(len(hashes), np.int64)
         place = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         code = np.where(self.vocabulary[place] == hashes, place + 1, 0)
-        code += (code >= 0xD800) * 0x800  # surrogates are no characters
-        return code.astype("<u4").tobytes().decode("utf-32-le")
+        return code + (code >= 0xD800) * 0x800  # surrogates are no characters
 
     def find(self, words: Words) -> tuple[dict, dict]:
-        """Word spans and item names by row, for rows with hits."""
+        """Word spans and item names by row, for rows with hits.
+
+        A word that no item has ends every match, so stretches between such words that
+        are shorter than all patterns need no scan.
+        """
         spans: dict[int, list] = defaultdict(list)
         names: dict[int, set] = defaultdict(set)
-        if not len(self.automaton):
+        spaced = np.zeros(len(words.hash) + len(words.first), np.int64)  # a gap after each row
+        spaced[np.arange(len(words.hash)) + words.row] = self.codes(words.hash)
+        change = np.diff((spaced > 0).astype(np.int8), prepend=0)
+        begin, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        long = end - begin >= self.shortest
+        size = end[long] - begin[long] + 1  # with the word or gap that ends the stretch
+        place = np.repeat(begin[long], size) + ranges(size)
+        if not len(self.automaton) or not len(place):
             return spans, names
-        row_of = words.row
-        spaced = np.zeros(len(words.hash) + len(words.first), np.uint64)  # a gap after each row
-        spaced[np.arange(len(words.hash)) + row_of] = words.hash
-        for at, (size, own) in self.automaton.iter(self.symbols(spaced)):
-            row = int(np.searchsorted(words.first[1:] + np.arange(1, len(words.first)), at, side="right"))
-            last = at - row
-            spans[row].append((last - size + 1, last + 1))
+        ends = words.first[1:] + np.arange(1, len(words.first))
+        for at, (length, own) in self.automaton.iter(_text(spaced[place])):
+            row = int(np.searchsorted(ends, place[at], side="right"))
+            last = int(place[at]) - row
+            spans[row].append((last - length + 1, last + 1))
             names[row] |= own
         return spans, names
 

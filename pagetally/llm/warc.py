@@ -59,7 +59,7 @@ def record(record_id: str, url: str | None, payload: bytes | None, full: tuple[i
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
     return packer.compress(_head("WARC/1.1", head) + block + b"\r\n\r\n") + packer.flush()
 
 

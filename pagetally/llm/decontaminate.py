@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.llm.frames import unused_name, with_result
+from pagetally.llm.frames import evaluated_once, unused_name, with_result
 from pagetally.llm.words import LETTERS, Words, ranges, word_blocks
 from pagetally.session import run_folder
 
@@ -144,14 +144,14 @@ def passage_hits(text: Column, items: list[tuple[str, str]], width: int, spark,
             for column in batches:
                 yield scan(column, [])
 
-        return first(text)
+        return evaluated_once(first)(text)
 
     @F.arrow_udf(RESULT)
     def further(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, before in batches:
             yield scan(column, before.to_pylist())
 
-    return further(text, earlier)
+    return evaluated_once(further)(text, earlier)
 
 
 _SPAN = pa.struct([("begin", pa.int32()), ("end", pa.int32())])

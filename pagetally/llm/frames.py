@@ -19,7 +19,10 @@ def with_result(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.drop(*clash).withColumn(name, value) if clash else df.withColumn(name, value)
 
 
-def keep_where(df: DataFrame, value: Column, condition) -> DataFrame:
-    """Rows for which ``condition(value)`` holds, with the columns of ``df`` alone."""
-    name = unused_name(df, "verdict")
-    return df.withColumn(name, value).where(condition(f"`{name}`")).drop(name)
+def evaluated_once(function):
+    """Keep a Python function to one run per row and stage.
+
+    Spark copies a deterministic column into each later filter and projection that uses
+    it, and every copy runs in Python workers of its own.
+    """
+    return function.asNondeterministic()

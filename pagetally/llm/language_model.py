@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import stored
+from pagetally.llm.frames import evaluated_once
 from pagetally.llm.recurrent import RecurrentModel, Trainer, score_documents
 from pagetally.llm.words import LOWER, Words, word_blocks
 
@@ -234,7 +235,7 @@ def score_texts(docs: DataFrame, learn_from, key: str = "doc_id", text: str = "t
                 ["n_tokens", "n_known", "count_log", "model_log", "rare"],
             )
 
-    scored = rows.withColumn("s", score("text")).select("id", F.monotonically_increasing_id().alias("row"), "s.*")
+    scored = rows.withColumn("s", evaluated_once(score)("text")).select("id", F.monotonically_increasing_id().alias("row"), "s.*")
     scored = stored(scored, "scored")
     seen = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     rare = seen.groupBy("row").agg(

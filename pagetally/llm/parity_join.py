@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import components, stored
-from pagetally.llm.frames import unused_name
+from pagetally.llm.frames import evaluated_once, unused_name
 from pagetally.llm.words import LOWER, mix, ranges, windows, word_blocks
 
 SKETCH_LONGS = 16
@@ -141,7 +141,7 @@ def profile(text: Column, width: int, percent: int) -> Column:
                 parts.append(pa.StructArray.from_arrays(fields, ["size", "node", "keys", "sketch"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], _PROFILE_ARROW)
 
-    return profiles(text)
+    return evaluated_once(profiles)(text)
 
 
 _LONGS = pa.list_(pa.int64())
@@ -158,7 +158,7 @@ def _identity(text: Column, width: int) -> Column:
             size, node = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*parts)) if parts else ([], [])
             yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64())], ["size", "node"])
 
-    return sets(text)
+    return evaluated_once(sets)(text)
 
 
 def _shingles(text: Column, width: int) -> Column:
@@ -173,7 +173,7 @@ def _shingles(text: Column, width: int) -> Column:
             ]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("node", pa.int64()), ("shingles", _LONGS)]))
 
-    return sets(text)
+    return evaluated_once(sets)(text)
 
 
 def _may_link(a: str, b: str, percent: int) -> str:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.llm.frames import with_result
+from pagetally.llm.frames import evaluated_once, with_result
 
 MARK = "▁"
 _RUN = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -187,7 +187,7 @@ def piece_ids(text: Column | str, model_path: str, remembered: int = 400_000) ->
                 ["ids", "decoded"],
             )
 
-    return encode(text)
+    return evaluated_once(encode)(text)
 
 
 def encode_pieces(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.llm.frames import with_result
+from pagetally.llm.frames import evaluated_once, with_result
 from pagetally.llm.words import PLAIN, Words, mix, ranges, word_blocks
 
 _CHARS = np.arange(256)
@@ -139,7 +139,7 @@ def _features(text: Column, length: int) -> Column:
             ends = np.cumsum(np.concatenate([[0], *(b for _, b in parts)])) * FEATURES
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
-    return flat(text)
+    return evaluated_once(flat)(text)
 
 
 def held_out(key: str) -> Column:
@@ -187,4 +187,4 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text", re
             parts = [shared.value.forward(*passages(w, length))["score"] for w in word_blocks(column, PLAIN)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
-    return with_result(docs, result, score(F.col(text)))
+    return with_result(docs, result, evaluated_once(score)(F.col(text)))

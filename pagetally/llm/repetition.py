@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.llm.frames import with_result
+from pagetally.llm.frames import evaluated_once, with_result
 from pagetally.llm.words import PLAIN, Words, byte_table, mix, split_words, text_blocks
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered", "longest_repeat")
@@ -130,7 +130,7 @@ def repetition(text: Column | str, least: int = 10) -> Column:
             parts = [np.concatenate([np.zeros(0, np.int64), *p]) for p in zip(*blocks)] or [[]] * len(FIELDS)
             yield pa.StructArray.from_arrays([pa.array(p, pa.int64()) for p in parts], list(FIELDS))
 
-    return count(text)
+    return evaluated_once(count)(text)
 
 
 def judge_repetition(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.llm.frames import with_result
+from pagetally.llm.frames import evaluated_once, with_result
 
 ROLES = ("system", "user", "assistant")
 #: Names that transcripts use for each role.
@@ -121,7 +121,7 @@ def chat_turns(text: Column | str) -> Column:
             fields = [pa.array(turns, _TURNS), pa.array([render(t) for t in turns], pa.string())]
             yield pa.StructArray.from_arrays(fields, ["turns", "rendered"])
 
-    return parse(text)
+    return evaluated_once(parse)(text)
 
 
 def parse_transcripts(transcripts: DataFrame, text: str = "transcript", result: str = "chat") -> DataFrame:

@@ -26,7 +26,7 @@ from pagetally.llm.components import components, stored
 from pagetally.llm.frames import evaluated_once, unused_name
 from pagetally.llm.words import LOWER, mix, ranges, windows, word_blocks
 
-SKETCH_LONGS = 16
+SKETCH_LONGS, WIDE_LONGS = 16, 256
 #: Larger buckets are also cut by the runs of keys that their nodes have in common.
 SMALL_BUCKET = 16
 PROFILE = "struct<size:long,node:long,keys:array<long>,sketch:array<long>>"
@@ -100,9 +100,9 @@ def segment_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return rows[order], keys[order]
 
 
-def parity_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SKETCH_LONGS * 64 bits per row; each shingle flips one."""
-    bits, n = SKETCH_LONGS * 64, len(first) - 1
+def parity_bits(hashes: np.ndarray, first: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """``longs`` * 64 bits per row; each shingle flips one."""
+    bits, n = longs * 64, len(first) - 1
     place = np.repeat(np.arange(n), np.diff(first)) * bits + (hashes & np.uint64(bits - 1)).astype(np.int64)
     odd = (np.bincount(place, minlength=n * bits) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64)
@@ -145,6 +145,7 @@ def profile(text: Column, width: int, percent: int) -> Column:
 
 
 _LONGS = pa.list_(pa.int64())
+_SETS_ARROW = pa.struct([("node", pa.int64()), ("shingles", _LONGS), ("wide", _LONGS)])
 _PROFILE_ARROW = pa.struct([("size", pa.int64()), ("node", pa.int64()), ("keys", _LONGS), ("sketch", _LONGS)])
 
 
@@ -162,16 +163,17 @@ def _identity(text: Column, width: int) -> Column:
 
 
 def _shingles(text: Column, width: int) -> Column:
-    """struct(node, shingles) of each text."""
+    """struct(node, shingles, wide) of each text; ``wide`` is a sketch that long texts do not fill."""
 
-    @F.arrow_udf("struct<node:long,shingles:array<long>>")
+    @F.arrow_udf("struct<node:long,shingles:array<long>,wide:array<long>>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            parts = [
-                pa.StructArray.from_arrays([pa.array(nodes(h, f)), _lists(h, np.diff(f))], ["node", "shingles"])
-                for h, f in shingle_sets(column, width)
-            ]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("node", pa.int64()), ("shingles", _LONGS)]))
+            parts = []
+            for hashes, first in shingle_sets(column, width):
+                wide = _lists(parity_bits(hashes, first, WIDE_LONGS), np.full(len(first) - 1, WIDE_LONGS))
+                fields = [pa.array(nodes(hashes, first)), _lists(hashes, np.diff(first)), wide]
+                parts.append(pa.StructArray.from_arrays(fields, ["node", "shingles", "wide"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], _SETS_ARROW)
 
     return evaluated_once(sets)(text)
 
@@ -247,7 +249,12 @@ def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, perc
     texts = rows.withColumn("holder", F.xxhash64("id")).join(holders, "holder", "left_semi")
     full = texts.withColumn("s", _shingles(F.col("text"), width)).select("s.*").dropDuplicates(["node"])
     full = stored(full.join(involved, "node", "left_semi"), "shingles")
-    both = likely.join(full.toDF("a", "u"), "a").join(full.toDF("b", "v"), "b")
+    # Whole sets travel only for pairs that the wide sketches leave.
+    side = lambda column, node, name: full.select(F.col("node").alias(node), F.col(column).alias(name))
+    differ = F.expr("aggregate(zip_with(p, q, (s, t) -> bit_count(s ^ t)), 0, (n, c) -> n + c)")
+    near = likely.join(side("wide", "a", "p"), "a").join(side("wide", "b", "q"), "b")
+    near = near.where((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n"))).select("a", "b", "m", "n")
+    both = near.join(side("shingles", "a", "u"), "a").join(side("shingles", "b", "v"), "b")
     common = both.withColumn("c", F.size(F.array_intersect("u", "v")))
     return common.where(f"100 * c >= {percent} * (m + n - c)").select("a", "b")
 

@@ -47,7 +47,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each document that is left."""
-    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), result="pieces", remembered=20_000)
+    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), result="pieces", remembered=120_000)
     return encoded.select("doc_id", "source", "lang", F.col("pieces.ids").alias("ids"), F.size("pieces.ids").alias("n_tokens"))
 
 

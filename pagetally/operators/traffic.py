@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pagetally.functions.time import utc_day
 from pagetally.operators.clean import EVENT, SCREEN, route_column, select_route
@@ -88,6 +89,27 @@ def daily_page_pv_uv(events: DataFrame, page: str = "category") -> DataFrame:
     )
 
 
+def daily_restatements(events: DataFrame, page: str = "category") -> DataFrame:
+    """How each page's daily PV and UV stood at the end of each UTC day of arrival.
+
+    A user counts from the first day on which one of their views arrived. Users are
+    folded to one row per day of arrival before anything is ordered. Columns: page,
+    day, known_on, new_pv, pv, uv.
+    """
+    per_user = select_route(events, SCREEN).groupBy(
+        F.col(page).alias("page"), utc_day(F.col("event_time")).alias("day"), "user_id",
+        utc_day(F.col("arrival_time")).alias("known_on"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("known_on").over(Window.partitionBy("page", "day", "user_id"))
+    fresh = F.col("user_id").isNotNull() & (F.col("known_on") == F.col("first"))
+    per_day = per_user.withColumn("first", first).groupBy("page", "day", "known_on").agg(
+        F.sum("n").cast("bigint").alias("new_pv"), F.count_if(fresh).alias("new_uv")
+    )
+    so_far = Window.partitionBy("page", "day").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda column: F.sum(column).over(so_far).cast("bigint")
+    return per_day.select("page", "day", "known_on", "new_pv", total("new_pv").alias("pv"), total("new_uv").alias("uv"))
+
+
 def approx_daily_page_uv(
     events: DataFrame, page: str = "category", rsd: float = 0.01
 ) -> DataFrame:

@@ -53,6 +53,18 @@ SELECT p.update_seq, p.keyword, p.from_ts, p.to_ts,
 FROM periods p LEFT JOIN counts c ON p.update_seq IS NOT DISTINCT FROM c.seq
 """
 
+# Periods in which one keyword was active, in DuckDB SQL.
+KEYWORD_PERIODS_SQL = """
+WITH active AS (
+  SELECT ts, seq, keyword FROM keyword_updates
+  QUALIFY row_number() OVER (PARTITION BY ts ORDER BY seq DESC) = 1
+)
+SELECT CAST(NULL AS BIGINT) AS update_seq, 'java' AS keyword, CAST(NULL AS TIMESTAMPTZ) AS from_ts,
+       (SELECT min(ts) FROM active) AS to_ts
+UNION ALL
+SELECT seq, keyword, ts, lead(ts) OVER (ORDER BY ts) FROM active
+"""
+
 # One feed of hits and update acknowledgements, in DuckDB SQL.
 INTERCEPT_FEED_SQL = """
 WITH active AS (
@@ -109,6 +121,11 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keyword_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each intercept keyword was active."""
+    return intercept.keyword_periods(table(spark, tables_dir, "keyword_updates"))
+
+
 def keyword_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits each keyword ever sent would have made if always active."""
     return intercept.keyword_what_if(

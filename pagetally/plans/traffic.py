@@ -41,6 +41,12 @@ def daily_page_pv_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.daily_page_pv_uv(app_events(spark, tables_dir, TRAFFIC_COLUMNS))
 
 
+def daily_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each page's daily PV and UV grew as late events arrived."""
+    columns = ["category", "point_type", "event_time", "arrival_time", "user_id"]
+    return traffic.daily_restatements(app_events(spark, tables_dir, columns))
+
+
 def approx_daily_page_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PV and an HLL++ UV estimate per page and UTC day."""
     return traffic.approx_daily_page_uv(app_events(spark, tables_dir, TRAFFIC_COLUMNS))
@@ -165,4 +171,3 @@ def export_page_counts(
 def page_pv_uv(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
     """PV and UV per page and window in one aggregation."""
     return traffic.page_pv_uv(app_events(spark, tables_dir, TRAFFIC_COLUMNS), size)
-

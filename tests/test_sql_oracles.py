@@ -40,6 +40,7 @@ def spark_rows(df):
         (intercept.dynamic_keyword_intercept, intercept.ACTIVE_KEYWORD_HITS_SQL),
         (intercept.keyword_what_if, intercept.KEYWORD_WHAT_IF_SQL),
         (intercept.keyword_hit_counts, intercept.KEYWORD_PERIOD_COUNTS_SQL),
+        (intercept.keyword_periods, intercept.KEYWORD_PERIODS_SQL),
         (intercept.keyword_intercept_feed, intercept.INTERCEPT_FEED_SQL),
         (features.user_feature_publish_job, features.LIVE_FEATURE_HASH_SQL),
         (features.feature_upsert, features.LATEST_FEATURE_VALUES_SQL),

@@ -115,10 +115,26 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--sink", required=True)
     p.add_argument("--max-actions", type=int, default=1)
 
+    p = sub.add_parser("sessions", help="sessions of known users over landed JSON events")
+    p.add_argument("--source", required=True, help="folder of landed events")
+    p.add_argument("--sink", required=True)
+    p.add_argument("--gap-seconds", type=int, default=1800)
+
+    p = sub.add_parser("continuous-sql", help="one SQL statement over the landed events of known users, kept up to date")
+    common(p)
+    p.add_argument("--sql", default=None, help="statement over the table identified_events")
+
+    p = sub.add_parser("controlled-reports", help="start reports from messages on a control topic")
+    common(p)
+    p.add_argument("--control", required=True, help="folder of control messages, as log records in Parquet")
+    p.add_argument("--kafka-bootstrap", default=None)
+    p.add_argument("--starting-offsets", default=None)
+    p.add_argument("--starting-timestamp", default=None)
+
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
 
-    from pagetally.streaming import jobs, landing
+    from pagetally.streaming import jobs, landing, reports
 
     queries = []
     if args.job == "land":
@@ -182,6 +198,18 @@ def main(argv: list[str] | None = None) -> int:
         events = ingest_json_events(read_log(spark, args.source), ["category", "point_type", "event_time"])
         export.export_documents(export.page_count_documents(traffic.page_pv(events)), args.sink,
                                 max_actions=args.max_actions)
+    elif args.job == "sessions":
+        from pagetally.operators.clean import drop_anonymous
+        from pagetally.operators.journeys import visitor_sessions
+
+        events = spark.read.schema(jobs.landed_schema("json")).parquet(f"{args.source.rstrip('/')}/batch_id=*")
+        visitor_sessions(drop_anonymous(events), args.gap_seconds).write.parquet(args.sink)
+    elif args.job == "continuous-sql":
+        queries.append(reports.continuous_sql_job(spark, args.source, args.sink, args.checkpoint,
+                                                  args.sql or reports.NEXT_PAGES_SQL, _trigger(args)))
+    elif args.job == "controlled-reports":
+        queries.append(reports.controlled_reports_job(spark, args.source, args.control, args.sink, args.checkpoint,
+                                                      _trigger(args), _kafka(args)))
     for q in queries:
         q.awaitTermination()
     return 0

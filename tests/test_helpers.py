@@ -32,13 +32,10 @@ def test_stream_sink_memory(spark, scratch):
     assert spark.sql("SELECT count(*) AS n FROM stamped_rows").first().n == 2
 
 
-def test_sql_over_events_and_typed_specs(spark):
-    ev = spark.createDataFrame([(dt.datetime(2026, 3, 2), "home")], "event_time timestamp, category string")
-    out = specs.sql_over_events(ev, "typed_events", "SELECT category, count(*) AS n FROM typed_events GROUP BY category")
-    assert [(r.category, r.n) for r in out.collect()] == [("home", 1)]
+def test_typed_specs(spark):
     # A made-up spec message as a control topic would carry it.
     msg = json.dumps({"tableName": "t1", "fields": "user_id,title", "types": "string,string", "features": "", "sql": "SELECT 1"})
     msgs = spark.createDataFrame([(None, msg.encode())], "key binary, value binary")
-    rows = specs.run_typed_specs(msgs).collect()
+    rows = specs.read_typed_specs(msgs).collect()
     assert rows[0].spec_id == "t1" and rows[0].fields == "user_id,title"
     assert specs.parse_spec(rows[0]).fields == ["user_id", "title"]

@@ -197,6 +197,16 @@ def similar_groups(
     Repeated rows stay repeated. Shingles are compared by 64-bit hashes.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    named = _grouped_nodes(rows, width, percent)
+    smallest = named.groupBy("root").agg(F.min("id").alias("component"))
+    by_node = named.join(smallest, "root").select("node", "component")
+    found = rows.withColumn("s", _identity(F.col("text"), width)).select("id", "s.*").join(by_node, "node", "left")
+    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
+    return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component"))
+
+
+def _grouped_nodes(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, id, root) per distinct shingle set of (id, text): its smallest id and its component's root."""
     profiled = rows.withColumn("p", profile(F.col("text"), width, percent)).select("id", "p.*").where("size > 0")
     grouped = profiled.groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")])
     sets = stored(grouped, "nodes")
@@ -221,12 +231,7 @@ def similar_groups(
     more = _verify(crossing.distinct(), sets, rows, width, percent)
     labels = components(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
-    named = sets.select("node", "id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("id").alias("component"))
-    by_node = named.join(smallest, "root").select("node", "component")
-    found = rows.withColumn("s", _identity(F.col("text"), width)).select("id", "s.*").join(by_node, "node", "left")
-    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
-    return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component"))
+    return sets.select("node", "id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _with_leader(met: DataFrame) -> DataFrame:
@@ -260,14 +265,20 @@ def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, perc
 
 
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that keep one of each group of near copies: the one with the smallest key.
+    """One document of each group of near copies: the one with the smallest key.
 
-    Repeated rows of that document are reduced to one as well; texts without words all stay.
+    Texts decide, not keys: different texts that share a key, or have none, all stay. A
+    row without a key stays only if its whole group has none. Of several texts of a group
+    with the smallest key one stays, and one of its repeated rows. Texts without words all stay.
     """
-    groups = similar_groups(docs, width, percent, key, text)
-    gone = groups.where((F.col("n_shingles") > 0) & ~F.col(key).eqNullSafe(F.col("component"))).select(key).distinct()
-    left = docs.join(gone, key, "left_anti")
-    again = unused_name(docs, "again")
-    words = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    once = left.withColumn(again, F.when(words, F.xxhash64(key)).otherwise(F.monotonically_increasing_id()))
-    return once.dropDuplicates([key, again]).drop(again)
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    groups = _grouped_nodes(rows, width, percent).groupBy("root")
+    first = groups.agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "node")).alias("first"))
+    own, mark, again = (unused_name(docs, name) for name in ("own", "mark", "again"))
+    # Marks hold the key too, so many exact copies of one text do not meet in one task.
+    chosen = first.select(F.xxhash64("first.node", "first.id").alias(mark), F.lit(True).alias(again))
+    marked = docs.withColumn(own, _identity(F.col(text), width)).withColumn(mark, F.xxhash64(f"{own}.node", key))
+    left = marked.join(chosen, mark, "left").where((F.col(f"{own}.size") == 0) | F.col(again))
+    number = F.when(F.col(f"{own}.size") == 0, F.monotonically_increasing_id())
+    once = left.withColumn(again, number).dropDuplicates([mark, again])
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -61,6 +61,20 @@ def test_similar_groups_equal_all_pairs(spark, width, percent):
     assert parity_join.similar_groups(docs.where("false"), width, percent).count() == 0
 
 
+def test_one_copy_stays_whatever_the_keys(spark):
+    # Made-up texts: a and b are near copies, the others have nothing in common.
+    a, c, d, e = (" ".join(f"{name}{n}" for n in range(60)) for name in "acde")
+    b = f"{a} more"
+    rows = [(None, c), (None, d), (None, d), (None, a), (1, a), (2, b), (2, e), (3, e), (4, c), (4, d), (5, ""), (5, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("own", F.lit(1))
+    left = parity_join.without_copies(docs)
+    assert left.columns == docs.columns
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r.doc_id, r.text) for r in left.collect()) == order([(1, a), (2, e), (4, c), (4, d), (5, ""), (5, ""), (None, None)])
+    unnamed = parity_join.without_copies(docs.where("doc_id is null and text is not null"))
+    assert order(r.text for r in unnamed.collect()) == order([a, c, d])
+
+
 def test_quality_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = queries.quality_scores(spark, tables)

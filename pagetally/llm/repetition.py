@@ -138,7 +138,7 @@ def judge_repetition(
     text: str = "text",
     result: str = "rules",
     least: int = 10,
-    most_covered: float = 0.5,
+    most_covered: float = 0.3,
     longest: int = 100,
     fewest_words: int = 50,
 ) -> DataFrame:
@@ -147,7 +147,8 @@ def judge_repetition(
     ``base_failed``: fewer than ``fewest_words`` words, or over half of the words in
     repeated three-word windows. ``kept``: not failed, at most ``most_covered`` of the
     words inside repeated runs of ``least`` words or more, and no repeated run over
-    ``longest`` words.
+    ``longest`` words. Words in such runs are also in repeated three-word windows, so
+    ``most_covered`` only decides below one half.
     """
     out = with_result(docs, result, repetition(F.col(text), least))
     value = lambda f: F.col(result)[f]

@@ -142,6 +142,16 @@ def test_repetition_verdicts(spark):
     assert [r.rules.base_failed for r in rows] == [False, False, True, True, True]
 
 
+def test_many_repeats_of_middle_length_are_rejected(spark):
+    # Made-up text: a fifth of the words comes twice, in runs of 20, so 40 % lie in repeated runs.
+    words = [f"w{n}" for n in range(400)]
+    runs = [" ".join(words[n : n + 20]) + f" x{n}" for n in range(0, 100, 20)]
+    few, many = (" ".join([*words, *runs[:n]]) for n in (1, 5))
+    rows = repetition.judge_repetition(frame(spark, [few, many])).orderBy("doc_id").collect()
+    assert [r.rules.kept for r in rows] == [True, False]
+    assert not rows[1].rules.base_failed and rows[1].rules.longest_repeat == 20
+
+
 def test_archives_read_back(spark, scratch):
     # Made-up pages: equal payloads, an empty one, NULLs and a repeated row.
     pages = [(5, "u5", "<p>é</p>"), (3, "u3", "<p>é</p>"), (4, None, ""), (6, "u\n6", None), (7, "u7", "z" * 200_000), (7, "u7", "z" * 200_000), (None, "n", "q")]

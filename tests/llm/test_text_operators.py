@@ -187,6 +187,24 @@ def test_licence_notices(spark):
     assert found[1].similarity == 1.0 and 0.8 <= found[0].similarity <= 1.0
 
 
+def test_licences_in_prose_over_lines_and_as_whole_texts(spark):
+    # Made-up documents around real licence texts.
+    mit = dict(licences.TEXTS)["MIT"]
+    values = [
+        "We say that it is released under the MIT License. and so on " + "word " * 40,
+        "intro\nThis work is licensed under the GNU General\nPublic License, version 3.\nend",
+        f"Copyright A. Nobody\n\n{mit}\nend",
+        f"x = 1\n{dict(licences.TEXTS)['BSD-2-Clause']}",
+        "All rights reserved.\nAll rights reserved.",
+    ]
+    found = licences.find_notices(frame(spark, values)).orderBy("doc_id", "line").collect()
+    every = "LicenseRef-All-Rights-Reserved"
+    assert [(r.doc_id, r.line, r.licence) for r in found] == [(0, 0, "MIT"), (1, 1, "GPL-3.0"), (2, 2, "MIT"), (3, 1, "BSD-2-Clause"), (4, 0, every), (4, 1, every)]
+    assert all(r.similarity == 1 for r in found) and found[2].notice == mit.strip("\n")
+    one = licences.find_notices(frame(spark, ["a\nSecret!\nb"]), [("own", "secret")]).collect()
+    assert [(r.line, r.notice, r.similarity) for r in one] == [(1, "Secret!", 1.0)]
+
+
 def test_transcript_roles_without_markers(spark):
     # A made-up chat in which the second question has no marker.
     chat = "System: be kind\n\nUser: hello?\nmore\n\nAssistant: hi\n\nand then what?\n\nAssistant: done"

@@ -44,7 +44,7 @@ def _text(codes: np.ndarray) -> str:
 class PassageFinder:
     """An automaton over all word windows of a set of items."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int):
+    def __init__(self, items: list[tuple[str | None, str]], width: int):
         self.automaton = ahocorasick.Automaton()
         owners: dict[str, set[str]] = defaultdict(set)
         blocks = list(word_blocks(pa.array([t for _, t in items], pa.string()), LETTERS))
@@ -55,8 +55,9 @@ class PassageFinder:
             text = _text(self.codes(block.hash))
             for begin, end in zip(block.first, block.first[1:]):
                 name = next(names)
+                own = set() if name is None else {name}
                 for at in range(begin, max(end - width + 1, min(begin + 1, end))):
-                    owners[text[at : min(at + width, end)]].add(name)
+                    owners[text[at : min(at + width, end)]] |= own
         for pattern, own in owners.items():
             self.automaton.add_word(pattern, (len(pattern), own))
         self.automaton.make_automaton()
@@ -96,7 +97,7 @@ class PassageFinder:
         return spans, names
 
 
-def passage_hits(text: Column, items: list[tuple[str, str]], width: int, spark, earlier: Column | None = None) -> Column:
+def passage_hits(text: Column, items: list[tuple[str | None, str]], width: int, spark, earlier: Column | None = None) -> Column:
     """struct(n_words, n_hit, items, spans) of each whole text for one block of items.
 
     ``earlier`` is the result for other blocks of the same benchmark, which is added.
@@ -176,14 +177,15 @@ def find_passages(
     not none, is one window. ``n_hit`` counts document words inside any occurrence,
     ``items`` are the ids (as sorted strings) of items with an occurring window, and
     ``spans`` the hit passages as character offsets. NULL and empty texts have no words;
-    items without an id or words are left out; equal items all count.
+    items without words are left out; equal items all count. Passages of items without
+    an id are hits as well, only ``items`` does not name them.
 
     The benchmark's size is measured first. An automaton holds ``block_chars``
     characters of items at most (and one item at least); a larger benchmark is
     scanned for in as many passes, with the results so far written in between.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(item_text).alias("words")).dropna()
+    items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(item_text).alias("words")).dropna(subset=["words"])
     total = items.agg(F.coalesce(F.sum(F.length("words")), F.lit(0))).first()[0]
     blocks = 1 + total // block_chars
     place = F.pmod(F.xxhash64("name", "words"), F.lit(blocks))

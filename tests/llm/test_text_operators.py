@@ -106,6 +106,12 @@ def test_passages_equal_brute_force(spark, block_chars):
         assert sum(len(normal_words(row.text[s.begin : s.end])) for s in got.spans) == len(hit)
 
 
+def test_passages_of_items_without_an_id(spark):
+    benchmark = spark.createDataFrame([(None, "a b c d e"), (7, "x y z w"), (8, None)], "item_id long, text string")
+    rows = decontaminate.find_passages(frame(spark, ["q a b c d", "a b c d x y z w", "q"]), benchmark, width=4).orderBy("doc_id").collect()
+    assert [(r.passages.n_hit, r.passages["items"]) for r in rows] == [(4, []), (8, ["7"]), (0, [])]
+
+
 def brute_repetition(text, least):
     words = (text or "").encode().split()
     n, longest = len(words), [0] * len(words)

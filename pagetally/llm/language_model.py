@@ -3,7 +3,8 @@
 Words are counted over all training documents. The most frequent words are symbols of
 a gated recurrent network; every other word belongs to a bucket named by its ending,
 which is a symbol too, and has a share of the bucket by its count. So the model gives
-every word a probability, also unseen ones, while the network stays small.
+every word a probability, also unseen ones. The number of symbols grows with the square
+root of the number of tokens, so a larger corpus has more words of its own in the network.
 
 The network learns in rounds. Each training document is read in one round, by tasks
 that start from the same weights and train on what they read; the mean of their
@@ -29,8 +30,8 @@ from pagetally.llm.frames import evaluated_once
 from pagetally.llm.recurrent import RecurrentModel, Trainer, score_documents
 from pagetally.llm.words import LOWER, Words, word_blocks
 
-SYMBOLS, BUCKETS = 1024, 256
-WORDS = SYMBOLS - BUCKETS
+BUCKETS = 256
+FEWEST_SYMBOLS = 1024
 END = 0  # symbol, and word value, of the end of a document
 SLOTS = 1 << 21
 MOST_FREQUENT = 1 << 20
@@ -53,6 +54,11 @@ def with_ends(words: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, n
     return out, first
 
 
+def symbols_for(tokens: int) -> int:
+    """Symbols of a network that learns from so many tokens: the power of two near twice their square root."""
+    return max(FEWEST_SYMBOLS, 2 << round(math.log2(max(tokens, 1)) / 2))
+
+
 def count_words(docs: DataFrame, text: str) -> DataFrame:
     """(word, bucket, n) over whole texts; a word is its hash, the end of a text is ``END``."""
 
@@ -88,6 +94,16 @@ class Lexicon:
     total: int
     distinct: int
 
+    @property
+    def first_bucket(self) -> int:
+        """The symbol of the first bucket; smaller ones are the document end and single words."""
+        return len(self.symbol_counts) - BUCKETS
+
+    @property
+    def class_width(self) -> int:
+        """Symbols of a class: about the square root of all, which makes the output layer cheapest."""
+        return 1 << (len(self.symbol_counts).bit_length() - 1) // 2
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(is in the table, count, symbol or -1) of each word."""
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
@@ -118,12 +134,6 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
     word, n, bucket = (top[c].to_numpy() for c in ("word", "n", "bucket"))
     order = np.lexsort((word, -n))
     word, n, bucket = word[order].view(np.uint64), n[order], bucket[order]
-    slot, first = np.unique((word & np.uint64(SLOTS - 1)).astype(np.int64), return_index=True)
-    table, size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
-    symbol = np.full(SLOTS, -1, np.int16)
-    table[slot], size[slot] = word[first], n[first]
-    named = np.sort(first)[: WORDS - 1]  # the most frequent of the words that have a slot
-    symbol[(word[named] & np.uint64(SLOTS - 1)).astype(np.int64)] = 1 + np.arange(len(named))
     sums = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     tokens, kinds = np.zeros(BUCKETS), np.zeros(BUCKETS)
     ends = 0
@@ -133,16 +143,23 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
         else:
             tokens[row["bucket"]], kinds[row["bucket"]] = row["n"], row["v"]
     total, distinct = int(tokens.sum()) + ends, int(kinds.sum()) + (ends > 0)
+    single = symbols_for(total) - BUCKETS
+    slot, first = np.unique((word & np.uint64(SLOTS - 1)).astype(np.int64), return_index=True)
+    table, size = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
+    symbol = np.full(SLOTS, -1, np.int32)
+    table[slot], size[slot] = word[first], n[first]
+    named = np.sort(first)[: single - 1]  # the most frequent of the words that have a slot
+    symbol[(word[named] & np.uint64(SLOTS - 1)).astype(np.int64)] = 1 + np.arange(len(named))
     tokens -= np.bincount(bucket[named], n[named], BUCKETS)
     kinds -= np.bincount(bucket[named], minlength=BUCKETS)
-    symbol_counts = np.zeros(SYMBOLS)
-    symbol_counts[END], symbol_counts[1 : 1 + len(named)], symbol_counts[WORDS:] = ends, n[named], tokens
+    symbol_counts = np.zeros(single + BUCKETS)
+    symbol_counts[END], symbol_counts[1 : 1 + len(named)], symbol_counts[single:] = ends, n[named], tokens
     return Lexicon(table, size, symbol, symbol_counts, tokens + 0.5 * (kinds + 1), total, distinct)
 
 
 def train_network(docs: DataFrame, lexicon: Lexicon, key: str, text: str, rounds: int = 4, rate: float = 0.01) -> RecurrentModel:
     """Learn from every document of ``docs`` once."""
-    model = RecurrentModel(lexicon.symbol_counts)
+    model = RecurrentModel(lexicon.symbol_counts, lexicon.class_width)
     context = docs.sparkSession.sparkContext
     lookup = context.broadcast(lexicon)
     turn = F.pmod(F.xxhash64(key), F.lit(rounds))
@@ -150,14 +167,14 @@ def train_network(docs: DataFrame, lexicon: Lexicon, key: str, text: str, rounds
         start = context.broadcast(model)
 
         def train(batches: Iterator[pa.RecordBatch], start=start, number=number) -> Iterator[pa.RecordBatch]:
-            own = RecurrentModel(lookup.value.symbol_counts)
+            own = RecurrentModel(lookup.value.symbol_counts, lookup.value.class_width)
             own.load(start.value.flat())
             trainer, read = Trainer(own, rate / (1 + number), lanes=512), 0
             for batch in batches:
                 waiting, held = [], 0
                 for words in word_blocks(batch.column(0), LOWER):
                     _, _, symbols = lookup.value.find(words.hash)
-                    symbols = np.where(symbols < 0, WORDS + endings(words), symbols)
+                    symbols = np.where(symbols < 0, lookup.value.first_bucket + endings(words), symbols)
                     waiting.append(with_ends(words, symbols, END)[0])
                     held += len(waiting[-1])
                     if held >= STREAM:
@@ -206,14 +223,14 @@ def score_texts(docs: DataFrame, learn_from, key: str = "doc_id", text: str = "t
         share = np.log10(lexicon.bucket_totals)
         end_log = math.log10(lexicon.symbol_counts[END] + 0.5)
         for column in batches:
-            counted, streams, rare_words = [], [np.zeros(0, np.int16)], [np.zeros(0, np.uint64)]
+            counted, streams, rare_words = [], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for words in word_blocks(column, LOWER):
                 known, counts, symbols = lexicon.find(words.hash)
                 logs = np.where(known, np.log10(counts + 0.5), 0)
                 bucket = endings(words)
                 tail = symbols < 0
                 inside = np.where(tail, logs - share[bucket], 0)
-                streams.append(with_ends(words, np.where(tail, WORDS + bucket, symbols).astype(np.int16), END)[0])
+                streams.append(with_ends(words, np.where(tail, lexicon.first_bucket + bucket, symbols).astype(np.int32), END)[0])
                 rare_words.append(words.hash[~known])
                 per_row = lambda v: np.diff(np.concatenate([[0], np.cumsum(v)])[words.first])
                 counted.append([words.counts + 1, per_row(known), per_row(logs), per_row(inside), per_row(~known)])

@@ -71,7 +71,7 @@ class RecurrentModel:
         """Natural log of the probability of each target after each state."""
         kind = targets // self.width
         out = _log_chance(states @ self.weights["class"] + self.weights["class_bias"], kind)
-        order = np.argsort(kind.astype(np.int16), kind="stable")
+        order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
         ends = np.cumsum(np.bincount(kind, minlength=self.classes))
         for c, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
             if b > a:
@@ -103,7 +103,7 @@ class RecurrentModel:
         grad = {"class": flat.T @ error, "class_bias": error.sum(0)}
         back = error @ w["class"].T
         grad["word"], grad["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(kind.astype(np.int16), kind="stable")
+        order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
         ends = np.cumsum(np.bincount(kind, minlength=self.classes))
         for c, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
             if b > a:
@@ -130,7 +130,7 @@ class RecurrentModel:
             later = (d * hold + through[t] @ w["recur"].T) * (given[t] != start)[:, None]
         grad["recur"] = before.reshape(-1, n).T @ through.reshape(-1, 3 * n)
         symbols = given.ravel()
-        order = np.argsort(symbols.astype(np.int16), kind="stable")
+        order = np.argsort(symbols.astype(np.min_scalar_type(len(w["input"]))), kind="stable")
         first = np.flatnonzero(np.diff(symbols[order], prepend=-1))
         grad["input"] = np.zeros_like(w["input"])
         grad["input"][symbols[order][first]] = np.add.reduceat(into.reshape(-1, 3 * n)[order], first)

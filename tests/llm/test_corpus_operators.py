@@ -147,6 +147,15 @@ def test_language_model_scores(spark, folder):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_a_larger_corpus_names_more_words(spark):
+    words = np.arange(1, 2001, dtype=np.uint64)
+    for count, named in ((100, 767), (5000, 2000)):
+        counts = spark.range(1, 2001).select(F.col("id").alias("word"), (F.col("id") % 256).alias("bucket"), F.lit(count).cast("long").alias("n"))
+        lexicon = language_model.build_lexicon(counts)
+        _, _, symbols = lexicon.find(words)
+        assert len(set(symbols[symbols >= 0].tolist())) == named and symbols.max() < lexicon.first_bucket
+
+
 def test_language_model_over_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(empty, F.lit(True)).count() == 0

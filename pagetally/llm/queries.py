@@ -6,12 +6,13 @@ folder in the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import decontaminate, language_model, licences, parity_join, pieces, quality, repetition, token_records, warc
+from pagetally.llm import decontaminate, language_model, licences, parity_join, pieces, quality, repetition, shallot, token_records, warc
 from pagetally.session import run_folder
 
 
@@ -115,3 +116,13 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of a document that is a licence notice, with the licence it names."""
     return licences.find_notices(table(spark, tables, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vector: its cluster of eight, squared distance to the centroid, and the sums of these distances."""
+    found, centroids = shallot.cluster_vectors(table(spark, tables, "embeddings"))
+    names = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    sums = {r["cluster"]: r["s"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), name) for i, name in enumerate(names)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])

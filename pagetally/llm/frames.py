@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 
@@ -26,3 +30,31 @@ def evaluated_once(function):
     it, and every copy runs in Python workers of its own.
     """
     return function.asNondeterministic()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str], rows: int) -> Iterator[pa.Table]:
+    """Batches that are sorted by the columns ``by``, joined to tables of at least ``rows`` rows.
+
+    A group of equal values is never cut; only the last table may be smaller.
+    """
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.num_rows >= rows:
+            border = int(group_borders(held, by)[-2])
+            if border:
+                yield held.slice(0, border)
+                held = held.slice(border)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def group_borders(rows: pa.Table, by: list[str]) -> np.ndarray:
+    """Where each group of equal neighbours begins, and the end of the last."""
+    fresh = np.zeros(rows.num_rows + 1, bool)
+    fresh[[0, -1]] = True
+    for name in by:
+        codes = rows[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        fresh[1:-1] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(fresh)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm import decontaminate, language_model, licences, parity_join, pieces, quality, repetition, shallot, token_records, warc
+from pagetally.llm import decontaminate, language_model, licences, parity_join, pieces, quality, repeats, repetition, shallot, token_records, warc
 from pagetally.session import run_folder
 
 
@@ -126,3 +126,10 @@ def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
     rows = [(i, sums.get(i, 0), sum(sums.values()), name) for i, name in enumerate(names)]
     about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its bytes, those in passages of 400 bytes that occur again, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, tables, "documents").select("doc_id", "text"))
+    counts = [f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans")]
+    return found.select("doc_id", *counts, F.sha2("repeats.kept", 256).alias("kept_sha256"))

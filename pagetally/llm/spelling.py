@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import stored
+from pagetally.llm.frames import group_borders, whole_groups
 
 #: Latin letters with A-Z in lower case, as Latin-1 bytes.
 _WORD = re.compile(b"[a-z\xc0-\xff]+")
@@ -173,38 +174,27 @@ def near_words(words: DataFrame, largest: int = LARGEST_GROUP) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            if held.num_rows >= BLOCK_ROWS:
-                codes = held["part"].combine_chunks().dictionary_encode().indices.to_numpy()
-                border = int(np.flatnonzero((codes != codes[-1]) | (held["size"].to_numpy() != held["size"][-1].as_py())).max(initial=-1)) + 1
-                yield from blocks(held.slice(0, border))
-                held = held.slice(border)
-        if held is not None:
-            yield from blocks(held)
-
-    def blocks(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        sizes = rows["size"].to_numpy()
-        borders = np.flatnonzero(np.diff(sizes, prepend=-1, append=-1))
-        for a, b in zip(borders, borders[1:]):
-            own, size = rows.slice(a, b - a), int(sizes[a])
-            words, n = own["word"].to_pylist(), own["n"].to_numpy()
-            i, j, edit = near_pairs(words, own["part"].combine_chunks().dictionary_encode().indices.to_numpy(), size)
-            low, high = own["low"].to_numpy()[i], own["high"].to_numpy()[i]
-            here = (edit >= low) & ((edit < high) | (high == size))  # other windows have it too
-            i, j = i[here], j[here]
-            longer = np.fromiter((len(words[k]) > size for k in j), bool, len(j))
-            i, j = np.concatenate([i, j[longer]]), np.concatenate([j, i[longer]])
-            order = np.lexsort((j, -n[j], i))
-            i, j = i[order], j[order]
-            word, first, count = np.unique(i, return_index=True, return_counts=True)
-            best = j[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words[k] for k in x], pa.string()) for x in (word, best)] + [pa.array(-n[best]), pa.array(count)],
-                names=["word", "near", "near_n", "n_near"],
-            )
+        for rows in whole_groups(batches, ["size", "part"], BLOCK_ROWS):
+            borders = group_borders(rows, ["size"])
+            for a, b in zip(borders, borders[1:]):
+                yield compare_sizes(rows.slice(a, b - a))
+
+    def compare_sizes(rows: pa.Table) -> pa.RecordBatch:
+        size = rows["size"][0].as_py()
+        words, n = rows["word"].to_pylist(), rows["n"].to_numpy()
+        borders = group_borders(rows, ["part"])
+        i, j, edit = near_pairs(words, np.repeat(np.arange(len(borders) - 1), np.diff(borders)), size)
+        low, high = rows["low"].to_numpy()[i], rows["high"].to_numpy()[i]
+        here = (edit >= low) & ((edit < high) | (high == size))  # other windows have it too
+        i, j = i[here], j[here]
+        longer = np.fromiter((len(words[k]) > size for k in j), bool, len(j))
+        i, j = np.concatenate([i, j[longer]]), np.concatenate([j, i[longer]])
+        order = np.lexsort((j, -n[j], i))
+        i, j = i[order], j[order]
+        word, first, count = np.unique(i, return_index=True, return_counts=True)
+        best = j[first]
+        names = [pa.array([words[k] for k in x], pa.string()) for x in (word, best)]
+        return pa.RecordBatch.from_arrays([*names, pa.array(-n[best]), pa.array(count)], names=["word", "near", "near_n", "n_near"])
 
     parts = _grouped(words, largest).repartition("size", "part").sortWithinPartitions("size", "part", "word")
     found = parts.mapInArrow(compare, "word string, near string, near_n long, n_near long")

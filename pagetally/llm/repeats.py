@@ -35,10 +35,16 @@ _BYTES = np.random.default_rng(12).integers(1, 2**63, (2, 256), dtype=np.uint64)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.ones(1, np.uint64)
+_powers: dict[int, np.ndarray] = {}
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo 2**64; short tables are kept for the next block."""
+    out = _powers.get(base, np.ones(1, np.uint64))
     while len(out) < n:
         out = np.concatenate([out, out * np.uint64(pow(base, len(out), 2**64))])
+    if len(out) <= 1 << 22:
+        _powers[base] = out
     return out[:n]
 
 
@@ -48,8 +54,8 @@ class RollingHash:
     def __init__(self, raw: np.ndarray, number: int):
         base = _BASES[number]
         self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTES[number][raw] * _powers(base, len(raw)), out=self.sums[1:])
-        self.back = _powers(pow(base, -1, 2**64), len(raw) + 1)
+        np.cumsum(_BYTES[number][raw] * powers(base, len(raw)), out=self.sums[1:])
+        self.back = powers(pow(base, -1, 2**64), len(raw) + 1)
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
@@ -69,7 +75,7 @@ def segments(raw: np.ndarray, rows: np.ndarray, size: int) -> dict[str, np.ndarr
     first, second = RollingHash(raw, 0), RollingHash(raw, 1)
     last = len(raw) - TRIGGER + 1
     trigger = np.zeros(len(raw), bool)
-    trigger[:last] = first.of(slice(0, last), slice(TRIGGER, None)) % np.uint64(PHRASE) == 0
+    trigger[:last] = (first.sums[TRIGGER:] - first.sums[:-TRIGGER]) * first.back[:last] < np.uint64(2**64 // PHRASE)
     before = np.concatenate([[0], np.cumsum(trigger)])
     low, high = before[at], before[at + size - TRIGGER + 1]
     bald = low == high
@@ -191,7 +197,8 @@ def repeated_spans(texts: DataFrame, size: int, largest: int = LARGEST_GROUP) ->
     """
     found = _segments(texts, size)
     cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-    cores = cores.where("n > 1").select("core", F.expr("a <> b").alias("mixed"))
+    # Joined from a table of its own, so that Spark can split a very common core.
+    cores = stored(cores.where("n > 1").select("core", F.expr("a <> b").alias("mixed")), "cores")
     met = stored(found.join(cores, "core"), "repeated-phrases")
 
     one = F.min(F.struct("text_id", "start", "n", "lead")).alias("one")
@@ -215,23 +222,34 @@ def repeated_spans(texts: DataFrame, size: int, largest: int = LARGEST_GROUP) ->
     return equal.union(ordered).union(single)
 
 
+def merged(runs: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of the stretches that each row's runs of windows cover together."""
+    flat, lengths = runs.flatten(), runs.value_lengths().fill_null(0).to_numpy()
+    row, start = np.repeat(np.arange(len(runs)), lengths), flat.field("start").to_numpy().astype(np.int64)
+    end = start + flat.field("n").to_numpy() - 1 + size
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], end[order]
+    reached = np.maximum.accumulate((row << 40) + end)  # a later row always lies beyond
+    fresh = np.ones(len(row), bool)
+    fresh[1:] = (row[1:] << 40) + start[1:] > reached[:-1]
+    begin = np.flatnonzero(fresh)
+    return row[begin], start[begin], (reached[np.append(begin[1:], len(row)) - 1] if len(row) else reached) & ((1 << 40) - 1)
+
+
 def _without(text: Column, spans: Column, size: int) -> Column:
     """``RESULT`` of each text without the windows that start in the spans."""
 
     @F.arrow_udf(RESULT)
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in batches:
+            row, start, end = merged(runs, size)
+            first = np.searchsorted(row, np.arange(len(texts) + 1))
             out = []
-            for raw, own in zip(texts.cast(pa.binary()), runs):
-                raw, own = raw.as_py() or b"", own.as_py()
-                kept, at, removed, n = [], 0, 0, 0
-                for start, end in sorted((r["start"], r["start"] + r["n"] - 1 + size) for r in own or ()):
-                    if start > at or not n:
-                        kept.append(raw[at:start])
-                        n, at = n + 1, start
-                    removed += max(0, end - at)
-                    at = max(at, end)
-                out.append((len(raw), removed, n, b"".join([*kept, raw[at:]])))
+            for i, raw in enumerate(texts.cast(pa.binary()).to_pylist()):
+                raw, own = raw or b"", slice(first[i], first[i + 1])
+                cuts = list(zip(start[own].tolist(), end[own].tolist()))
+                kept = [raw[a:b] for a, b in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(raw)])]
+                out.append((len(raw), sum(b - a for a, b in cuts), len(cuts), b"".join(kept)))
             fields = zip(*out) if out else [[]] * 4
             kinds = [pa.int64()] * 3 + [pa.binary()]
             yield pa.StructArray.from_arrays([pa.array(f, k) for f, k in zip(fields, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
@@ -250,6 +268,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, text: str = "text", result:
     """
     own, runs = unused_name(docs, "text_id"), unused_name(docs, "runs")
     texts = docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).where(f"octet_length(text) >= {size}")
-    spans = repeated_spans(texts, size).groupBy(F.col("text_id").alias(own)).agg(F.collect_set(F.struct("start", "n")).alias(runs))
+    found = repeated_spans(texts, size).groupBy(F.col("text_id").alias(own))
+    spans = stored(found.agg(F.collect_set(F.struct("start", "n")).alias(runs)), "repeated-spans")
     joined = docs.withColumn(own, F.xxhash64(text)).join(spans, own, "left")
     return with_result(joined, result, _without(F.col(text), F.col(runs), size)).drop(own, runs)

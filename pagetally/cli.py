@@ -50,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--once", action="store_true")
         p.add_argument("--every", default="10 seconds")
 
+    def reported(p):
+        p.add_argument("--report-seconds", type=int, default=3600, help="closed windows are reported at full steps of this")
+
     p = sub.add_parser("land", help="land a JSON or positional log; events and rejects")
     p.add_argument("--source", required=True)
     p.add_argument("--events", required=True)
@@ -64,16 +67,19 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("leaderboard", help="page leaderboard per window over landed events")
     common(p)
+    reported(p)
     p.add_argument("--format", choices=["json", "positional"], default="positional")
     p.add_argument("--size", default="5 seconds")
     p.add_argument("--metric", choices=["uv", "pv"], default="uv")
 
-    p = sub.add_parser("page-counts", help="PV/UV per page and window, upserted per batch")
+    p = sub.add_parser("page-counts", help="PV/UV per page and closed window")
     common(p)
+    reported(p)
     p.add_argument("--size", default="5 seconds")
 
     p = sub.add_parser("target-count", help="rows matching point type and action per page and window")
     common(p)
+    reported(p)
     p.add_argument("--size", default="5 seconds")
     p.add_argument("--offset-hours", type=int, default=8)
     p.add_argument("--point-type", default="screen")
@@ -146,14 +152,14 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.job == "leaderboard":
         queries.append(jobs.leaderboard_job(spark, args.source, args.sink, args.checkpoint, args.format,
-                                            args.size, args.metric, _trigger(args)))
+                                            args.size, args.metric, _trigger(args), every=args.report_seconds))
     elif args.job == "page-counts":
-        queries.append(jobs.upserted_page_counts_job(spark, args.source, args.sink, args.checkpoint, args.size,
-                                                     _trigger(args)))
+        queries.append(jobs.closed_page_counts_job(spark, args.source, args.sink, args.checkpoint, args.size,
+                                                   _trigger(args), every=args.report_seconds))
     elif args.job == "target-count":
         queries.append(jobs.target_action_job(spark, args.source, args.sink, args.checkpoint, args.size,
                                               args.offset_hours, args.point_type, args.action,
-                                              _trigger(args)))
+                                              _trigger(args), every=args.report_seconds))
     elif args.job == "keyword-intercept":
         queries.extend(jobs.keyword_intercept_job(spark, args.source, args.updates, args.sink, args.checkpoint,
                                                   args.initial, _trigger(args)))

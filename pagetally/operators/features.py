@@ -206,12 +206,14 @@ def live_features(
     order_cols: list[str] | None = None,
     ttl_seconds: int = DEFAULT_TTL_SECONDS,
     as_of: Column | None = None,
+    with_expired: bool = False,
 ) -> DataFrame:
     """The expiring hash as it stands at ``as_of`` (default: the latest write).
 
     Only writes at or before as_of count. Per key, the latest lifetime that
     started at or before as_of is live when as_of < start + ttl; each feature
-    holds the value of its last write in that lifetime.
+    holds the value of its last write in that lifetime. ``with_expired`` keeps the last
+    lifetime of keys that are no longer live.
     Columns: <key>, feature, value, written_at, expires_at.
     """
     order_cols = order_cols or [time_col]
@@ -221,7 +223,7 @@ def live_features(
     upto = writes.filter(F.col(time_col) <= as_of)
     assigned = assign_lifetimes(upto, key, time_col, ttl_seconds)
     latest = assigned.groupBy("_key").agg(F.max("_start").alias("_start"))
-    live = latest.filter(F.unix_micros(as_of) < F.col("_start") + F.lit(ttl))
+    live = latest if with_expired else latest.filter(F.unix_micros(as_of) < F.col("_start") + F.lit(ttl))
     in_live = assigned.join(live, ["_key", "_start"], "left_semi")
     entries = feature_entries(in_live.drop("_key"), key, features, time_col, order_cols + ["_start"])
     entries = entries.withColumn("_start", F.col("_order._start"))

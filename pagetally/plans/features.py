@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.time import shift_hours
 from pagetally.operators import features, traffic
+from pagetally.operators.feature_table import FeatureTable
 from pagetally.operators.ingest import declared_table
 from pagetally.plans.inputs import app_log, table
 from pagetally.plans.traffic import ACTIVITY_FIELDS
+from pagetally.session import run_folder
 
 ACTIVITY_FEATURES = ["user_name", "n_points", "n_titles", "win_start"]
 
@@ -80,8 +82,11 @@ FROM starts st
 
 
 def feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's latest value per feature, field by field, without expiry."""
-    return features.feature_upsert(table(spark, tables_dir, "feature_writes"))
+    """Each user's latest value per feature, upserted into a feature table and read back."""
+    entries = features.feature_entries(table(spark, tables_dir, "feature_writes"), order_cols=["write_time", "seq"])
+    stored = FeatureTable(run_folder(spark, "feature-table"))
+    stored.write(entries.selectExpr("_key as key", "feature", "value", "written_at", "null as expires_at", "_order.seq"), version=0)
+    return stored.read(spark).select(F.col("key").alias("user_name"), "feature", "value", "written_at")
 
 
 def feature_expiry(spark: SparkSession, tables_dir: str, ttl_seconds: int = features.DEFAULT_TTL_SECONDS) -> DataFrame:
@@ -117,8 +122,11 @@ def activity_feature_writes(spark: SparkSession, tables_dir: str, offset_hours:
 def user_activity_features(
     spark: SparkSession, tables_dir: str, ttl_seconds: int = features.DEFAULT_TTL_SECONDS, as_of=None
 ) -> DataFrame:
-    """Per-user activity counts of 10-second arrival windows as expiring features."""
+    """Per-user activity counts of 10-second arrival windows as expiring features, by way of a feature table."""
     writes = activity_feature_writes(spark, tables_dir)
-    return features.live_features(
+    live = features.live_features(
         writes, features=ACTIVITY_FEATURES, order_cols=["write_time"], ttl_seconds=ttl_seconds, as_of=as_of
     )
+    stored = FeatureTable(run_folder(spark, "activity-features"))
+    stored.write(live.withColumnRenamed("user_name", "key").withColumn("seq", F.lit(0)), version=0)
+    return stored.read(spark).select(F.col("key").alias("user_name"), "feature", "value", "written_at", "expires_at")

@@ -36,6 +36,7 @@ END = 0  # symbol, and word value, of the end of a document
 SLOTS = 1 << 21
 MOST_FREQUENT = 1 << 20
 STREAM = 1 << 20  # symbols that are dealt over the lanes at once
+BLOCK = 1 << 16  # weights that tasks exchange as one value
 
 
 def endings(words: Words) -> np.ndarray:
@@ -55,8 +56,11 @@ def with_ends(words: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, n
 
 
 def symbols_for(tokens: int) -> int:
-    """Symbols of a network that learns from so many tokens: the power of two near twice their square root."""
-    return max(FEWEST_SYMBOLS, 2 << round(math.log2(max(tokens, 1)) / 2))
+    """Symbols of a network that learns from so many tokens: the power of two near twice their square root.
+
+    No more than there are words that can have one.
+    """
+    return min(MOST_FREQUENT, max(FEWEST_SYMBOLS, 2 << round(math.log2(max(tokens, 1)) / 2)))
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -157,12 +161,33 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(table, size, symbol, symbol_counts, tokens + 0.5 * (kinds + 1), total, distinct)
 
 
+_WEIGHTS = "block int, w binary, n double"
+
+
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of weights: their mean over all rows, by n."""
+    sums: dict[int, np.ndarray] = {}
+    read: dict[int, float] = {}
+    for batch in batches:
+        for block, w, n in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[block] = sums.get(block, 0) + np.frombuffer(w, np.float32).astype(float) * n
+            read[block] = read.get(block, 0) + n
+    means = [(total / read[block]).astype(np.float32).tobytes() for block, total in sums.items()]
+    columns = [pa.array(sums, pa.int32()), pa.array(means, pa.binary()), pa.array(read.values(), pa.float64())]
+    yield pa.RecordBatch.from_arrays(columns, names=["block", "w", "n"])
+
+
 def train_network(docs: DataFrame, lexicon: Lexicon, key: str, text: str, rounds: int = 4, rate: float = 0.01) -> RecurrentModel:
-    """Learn from every document of ``docs`` once."""
+    """Learn from every document of ``docs`` once.
+
+    A task learns from about as many tokens as the network has weights, or more, so the
+    weights that tasks exchange never outgrow the text.
+    """
     model = RecurrentModel(lexicon.symbol_counts, lexicon.class_width)
     context = docs.sparkSession.sparkContext
     lookup = context.broadcast(lexicon)
     turn = F.pmod(F.xxhash64(key), F.lit(rounds))
+    tasks = max(1, lexicon.total // rounds // model.flat().size)
     for number in range(rounds):
         start = context.broadcast(model)
 
@@ -184,16 +209,15 @@ def train_network(docs: DataFrame, lexicon: Lexicon, key: str, text: str, rounds
                     trainer.learn(np.concatenate(waiting), END)
                     read += held
             if read:
-                weights = pa.array([own.flat().astype(np.float64) * read], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([weights, pa.array([float(read)])], names=["w", "n"])
-
-        parts = docs.where(turn == number).select(text).mapInArrow(train, "w array<double>, n double")
-        mean = parts.select(F.posexplode("w").alias("i", "w"), "n").groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w"))
-        table = mean.toArrow()
-        if table.num_rows:
-            flat = np.empty(table.num_rows)
-            flat[table["i"].to_numpy()] = table["w"].to_numpy()
-            model.load(flat)
+                flat = own.flat()
+                blocks = [flat[i : i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
+                columns = [pa.array(range(len(blocks)), pa.int32()), pa.array(blocks), pa.array([float(read)] * len(blocks))]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "w", "n"])
+
+        parts = docs.where(turn == number).select(text).coalesce(tasks).mapInArrow(train, _WEIGHTS)
+        blocks = {r["block"]: np.frombuffer(r["w"], np.float32) for r in parts.repartition("block").mapInArrow(_mean, _WEIGHTS).collect()}
+        if blocks:
+            model.load(np.concatenate([blocks[i] for i in sorted(blocks)]))
     return model
 
 

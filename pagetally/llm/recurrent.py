@@ -71,18 +71,26 @@ class RecurrentModel:
         """Natural log of the probability of each target after each state."""
         kind = targets // self.width
         out = _log_chance(states @ self.weights["class"] + self.weights["class_bias"], kind)
-        order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
-        ends = np.cumsum(np.bincount(kind, minlength=self.classes))
-        for c, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
-            if b > a:
-                own = order[a:b]
-                inner = states[own] @ self.weights["word"][c] + self.weights["word_bias"][c]
-                out[own] += _log_chance(inner, targets[own] % self.width)
+        order, inner, _ = self._within(states, kind)
+        out[order] += _log_chance(inner, targets[order] % self.width)
         return out
 
-    def gradients(self, state: np.ndarray, given: np.ndarray, targets: np.ndarray, start: int) -> tuple[dict, np.ndarray]:
+    def _within(self, states: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+        """(order by class, output layer of each one's class in that order, [(class, begin, end)])."""
+        order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
+        ends = np.cumsum(np.bincount(kind, minlength=self.classes))
+        spans = [(c, a, b) for c, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if b > a]
+        own, inner = states[order], np.empty((len(order), self.width), states.dtype)
+        for c, a, b in spans:
+            np.matmul(own[a:b], self.weights["word"][c], out=inner[a:b])
+            inner[a:b] += self.weights["word_bias"][c]
+        return order, inner, spans
+
+    def gradients(self, state: np.ndarray, given: np.ndarray, targets: np.ndarray, start: int) -> tuple[dict, tuple[np.ndarray, np.ndarray], np.ndarray]:
         """Gradients over one window (steps x lanes) and the states after it.
 
+        Those of the input layer come apart, as (symbols read, their rows): all others are 0.
+
         The window begins in ``state``, through which nothing is learned (truncated
         backpropagation). Before the symbol ``start`` is read, a lane's state is cleared.
         """
@@ -103,17 +111,15 @@ class RecurrentModel:
         grad = {"class": flat.T @ error, "class_bias": error.sum(0)}
         back = error @ w["class"].T
         grad["word"], grad["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
-        ends = np.cumsum(np.bincount(kind, minlength=self.classes))
-        for c, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
-            if b > a:
-                own = order[a:b]
-                h = flat[own]
-                error = _softmax(h @ w["word"][c] + w["word_bias"][c])
-                error[np.arange(b - a), goal[own] % self.width] -= 1
-                error *= scale
-                grad["word"][c], grad["word_bias"][c] = h.T @ error, error.sum(0)
-                back[own] += error @ w["word"][c].T
+        order, inner, spans = self._within(flat, kind)
+        error = _softmax(inner)
+        error[np.arange(len(goal)), goal[order] % self.width] -= 1
+        error *= scale
+        own, through_word = flat[order], np.empty_like(flat)
+        for c, a, b in spans:
+            grad["word"][c], grad["word_bias"][c] = own[a:b].T @ error[a:b], error[a:b].sum(0)
+            np.matmul(error[a:b], w["word"][c].T, out=through_word[a:b])
+        back[order] += through_word
         back = back.reshape(steps, lanes, n)
         into = np.empty((steps, lanes, 3 * n), np.float32)
         through = np.empty_like(into)
@@ -132,13 +138,15 @@ class RecurrentModel:
         symbols = given.ravel()
         order = np.argsort(symbols.astype(np.min_scalar_type(len(w["input"]))), kind="stable")
         first = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-        grad["input"] = np.zeros_like(w["input"])
-        grad["input"][symbols[order][first]] = np.add.reduceat(into.reshape(-1, 3 * n)[order], first)
-        return grad, state
+        read = symbols[order][first], np.add.reduceat(into.reshape(-1, 3 * n)[order], first)
+        return grad, read, state
 
 
 class Trainer:
-    """Adam steps over consecutive windows of a stream of symbols."""
+    """Adam steps over consecutive windows of a stream of symbols.
+
+    A row of the input layer moves only in windows that read its symbol.
+    """
 
     def __init__(self, model: RecurrentModel, rate: float, lanes: int = 256, steps: int = 16):
         self.model, self.rate, self.lanes, self.steps, self.count = model, rate, lanes, steps, 0
@@ -158,16 +166,20 @@ class Trainer:
         given = np.concatenate([[start], padded[:-1]]).reshape(lanes, length).T
         state = np.zeros((lanes, self.model.hidden), np.float32)
         for t in range(0, length, self.steps):
-            grad, state = self.model.gradients(state, given[t : t + self.steps], goals[t : t + self.steps], start)
+            grad, (read, rows), state = self.model.gradients(state, given[t : t + self.steps], goals[t : t + self.steps], start)
             self.count += 1
-            fade = np.sqrt(1 - 0.99**self.count) / (1 - 0.9**self.count)
-            for k, g in grad.items():
-                self.mean[k] += 0.1 * (g - self.mean[k])
-                self.square[k] += 0.01 * (g * g - self.square[k])
-                self.model.weights[k] -= np.float32(self.rate * fade) * self.mean[k] / (np.sqrt(self.square[k]) + 1e-7)
-
-
-def score_documents(model: RecurrentModel, symbols: np.ndarray, first: np.ndarray, start: int, window: int = 60_000) -> np.ndarray:
+            fade = np.float32(self.rate * np.sqrt(1 - 0.99**self.count) / (1 - 0.9**self.count))
+            for k, g in (*grad.items(), ("input", rows)):
+                where = read if k == "input" else slice(None)
+                mean, square = self.mean[k][where], self.square[k][where]
+                mean += np.float32(0.1) * (g - mean)
+                square += np.float32(0.01) * (g * g - square)
+                self.model.weights[k][where] -= fade * mean / (np.sqrt(square) + np.float32(1e-7))
+                if k == "input":
+                    self.mean[k][read], self.square[k][read] = mean, square
+
+
+def score_documents(model: RecurrentModel, symbols: np.ndarray, first: np.ndarray, start: int, window: int = 16_000) -> np.ndarray:
     """Natural log-likelihood of each whole document symbols[first[i]:first[i+1]].
 
     Documents advance together, longest first, so a step has only those that still have

@@ -118,7 +118,9 @@ def test_recurrent_gradients_and_probabilities():
             total -= model.log_probability(s, goals[t]).sum()
         return total / 18
 
-    grads, after = model.gradients(state.astype(np.float32), given, goals, 0)
+    grads, (read, rows), after = model.gradients(state.astype(np.float32), given, goals, 0)
+    grads["input"] = np.zeros_like(model.weights["input"])
+    grads["input"][read] = rows
     for name, grad in grads.items():
         place = (given[2, 1], 3) if name == "input" else tuple(rng.integers(0, n) for n in grad.shape)
         model.weights[name][place] += 1e-5

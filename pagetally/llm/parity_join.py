@@ -128,7 +128,6 @@ def profile(text: Column, width: int, percent: int) -> Column:
     @F.arrow_udf(PROFILE)
     def profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            parts = []
             for hashes, first in shingle_sets(column, width):
                 rows, keys = segment_keys(hashes, first, percent)
                 n = len(first) - 1
@@ -138,17 +137,11 @@ def profile(text: Column, width: int, percent: int) -> Column:
                     _lists(keys, np.bincount(rows, minlength=n)),
                     _lists(parity_bits(hashes, first), np.full(n, SKETCH_LONGS)),
                 ]
-                parts.append(pa.StructArray.from_arrays(fields, ["size", "node", "keys", "sketch"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], _PROFILE_ARROW)
+                yield pa.StructArray.from_arrays(fields, ["size", "node", "keys", "sketch"])
 
     return evaluated_once(profiles)(text)
 
 
-_LONGS = pa.list_(pa.int64())
-_SETS_ARROW = pa.struct([("node", pa.int64()), ("shingles", _LONGS), ("wide", _LONGS)])
-_PROFILE_ARROW = pa.struct([("size", pa.int64()), ("node", pa.int64()), ("keys", _LONGS), ("sketch", _LONGS)])
-
-
 def _identity(text: Column, width: int) -> Column:
     """struct(size, node) of each text."""
 
@@ -168,12 +161,10 @@ def _shingles(text: Column, width: int) -> Column:
     @F.arrow_udf("struct<node:long,shingles:array<long>,wide:array<long>>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            parts = []
             for hashes, first in shingle_sets(column, width):
                 wide = _lists(parity_bits(hashes, first, WIDE_LONGS), np.full(len(first) - 1, WIDE_LONGS))
                 fields = [pa.array(nodes(hashes, first)), _lists(hashes, np.diff(first)), wide]
-                parts.append(pa.StructArray.from_arrays(fields, ["node", "shingles", "wide"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], _SETS_ARROW)
+                yield pa.StructArray.from_arrays(fields, ["node", "shingles", "wide"])
 
     return evaluated_once(sets)(text)
 

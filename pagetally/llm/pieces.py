@@ -27,6 +27,7 @@ from pagetally.llm.frames import evaluated_once, with_result
 
 MARK = "▁"
 _RUN = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+ROWS = 500  # texts in memory at once, with their ids
 RESULT = "struct<ids:array<int>,decoded:string>"
 
 
@@ -176,16 +177,17 @@ def piece_ids(text: Column | str, model_path: str, remembered: int = 400_000) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor, encoder = load_encoder(model_path, remembered)
         for batch in batches:
-            ids = [encoder.encode(t or "") for t in batch.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([*ids, np.zeros(0, np.int32)])
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                    pa.array([processor.decode(i.tolist()) if len(i) else "" for i in ids], pa.string()),
-                ],
-                ["ids", "decoded"],
-            )
+            for at in range(0, len(batch), ROWS):
+                ids = [encoder.encode(t or "") for t in batch.slice(at, ROWS).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)])
+                flat = np.concatenate([*ids, np.zeros(0, np.int32)])
+                yield pa.StructArray.from_arrays(
+                    [
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                        pa.array([processor.decode(i.tolist()) if len(i) else "" for i in ids], pa.string()),
+                    ],
+                    ["ids", "decoded"],
+                )
 
     return evaluated_once(encode)(text)
 

@@ -9,7 +9,7 @@ so a training job can read records in any order without scanning files.
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,19 +22,16 @@ from pyspark.sql import types as T
 from pagetally.llm.checksums import masked_crc32c
 from pagetally.llm.files import open_new, open_stored, shared_uri
 
-#: Characters with the Unicode property White_Space.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-
+NOT_ALONE = -1
 INDEX = "part int, file string, offset long, size long, width int, before long, n_tokens long"
 
 
 class CachedTokenizer:
-    """A byte-level BPE tokenizer that encodes each distinct run of a batch once.
+    """A byte-level BPE tokenizer that encodes each distinct piece between blanks once.
 
-    Its split pattern never joins characters over the borders of these runs, so the
-    ids of a text are those of its runs. Texts with a special token's string go to
-    the tokenizer whole.
+    Its split pattern begins a new token at every blank before a visible character, so the
+    ids of a text are those of its pieces, each with its blank. Where a blank stands before
+    white space, or a special token occurs, the text goes to the tokenizer whole.
     """
 
     def __init__(self, path: str, remembered: int = 350_000):
@@ -42,10 +39,14 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(" " in s for s in self.special):
+            raise ValueError("special tokens with blanks are not supported")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # Ids by piece, which stands without its blank; a first piece, which has none, stands with
+        # one. NOT_ALONE marks pieces whose ids depend on the text around them.
+        self.known: dict[str, bytes | int] = {}
+        self.older: dict[str, bytes | int] = {}
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # a character stands for a byte
         for token, i in self.tokenizer.get_vocab().items():
             self.sizes[i] = len(token)
@@ -54,41 +55,47 @@ class CachedTokenizer:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in encoded]
 
-    def learn(self, runs: list[str]) -> None:
-        """Remember the ids of new runs.
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.
 
-        Runs that begin with a blank keep their borders when joined, so hundreds
-        are encoded as one text and cut apart where their bytes end.
+        Pieces keep their borders when joined, so hundreds are encoded as one text and
+        cut apart where their bytes end.
         """
-        joined = [r for r in runs if r[0] == " " and not r.isspace()]
+        every = " ".join(pieces)
+        special = [s for s in self.special if s in every]
+        rest = {p for p in pieces if not p or p[0].isspace() or special and any(s in p for s in special)}
+        joined = [p for p in pieces if p not in rest] if rest else pieces
         groups = [joined[i : i + 500] for i in range(0, len(joined), 500)]
-        for group, packed in zip(groups, self.pack(["".join(g) for g in groups])):
+        for group, packed in zip(groups, self.pack([f" {' '.join(g)}" for g in groups])):
             ends = np.cumsum(self.sizes[np.frombuffer(packed, f"<u{self.width}")])
-            cuts = np.searchsorted(ends, np.cumsum([len(r.encode()) for r in group]), side="left") + 1
-            at = 0
-            for run, cut in zip(group, (cuts * self.width).tolist()):
-                self.known[run] = packed[at:cut]
-                at = cut
-        rest = [r for r in runs if r[0] != " " or r.isspace()]
-        self.known.update(zip(rest, self.pack(rest)))
+            lengths = np.fromiter(map(len, map(str.encode, group)), np.int64, len(group)) + 1
+            cuts = [0, *((np.searchsorted(ends, np.cumsum(lengths), side="left") + 1) * self.width).tolist()]
+            self.known.update(zip(group, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
+        first = [p for p in rest if p[:1] == " " and not p[1:2].isspace() and not any(s in p for s in special)]
+        self.known.update(dict.fromkeys(rest, NOT_ALONE))
+        self.known.update(zip(first, self.pack([p[1:] for p in first])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        runs = [_RUN.findall(t) for t in texts]
-        for i in whole:
-            runs[i] = []
+        pieces = [t.split(" ") for t in texts]
+        for own in pieces:
+            own[0] = f" {own[0]}"
         if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
-        parts = [list(map(self.known.get, own)) for own in runs]
-        gaps = [[i for i, ids in enumerate(part) if ids is None] if None in part else [] for part in parts]
-        new = {own[i] for own, gap in zip(runs, gaps) for i in gap}
-        self.known.update((r, self.older[r]) for r in new if r in self.older)
-        self.learn([r for r in new if r not in self.known])
-        for own, part, gap in zip(runs, parts, gaps):
+        parts = [list(map(self.known.get, own)) for own in pieces]
+        gaps = [[i for i, ids in enumerate(part) if ids is None] for part in parts]
+        new = {own[i] for own, gap in zip(pieces, gaps) for i in gap}
+        self.known.update((p, self.older[p]) for p in new if p in self.older)
+        self.learn([p for p in new if p not in self.known])
+        out, whole = [], []
+        for own, part, gap in zip(pieces, parts, gaps):
             for i in gap:
                 part[i] = self.known[own[i]]
-        out = [b"".join(part) for part in parts]
+            try:
+                out.append(b"".join(part))
+            except TypeError:  # a piece is NOT_ALONE
+                whole.append(len(out))
+                out.append(b"")
         for i, ids in zip(whole, self.pack([texts[i] for i in whole])):
             out[i] = ids
         return out
@@ -98,7 +105,8 @@ _tokenizers: dict[str, CachedTokenizer] = {}
 
 
 def load_tokenizer(path: str) -> CachedTokenizer:
-    """One tokenizer per file and Python worker."""
+    """One tokenizer per file and Python worker, on the one core that a task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _tokenizers:
         _tokenizers[path] = CachedTokenizer(path)
     return _tokenizers[path]

@@ -13,19 +13,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
+def _bounded(x: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """x = states @ weights + bias, shifted row by row if exp(x) could overflow otherwise.
+
+    States lie in [-1, 1], so the weights alone tell.
+    """
+    if (np.abs(weights).sum(-2) + np.abs(bias)).max() > 60:
+        x -= x.max(1, keepdims=True)
     return x
 
 
 def _log_chance(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log-softmax of one entry per row."""
-    x -= x.max(1, keepdims=True)
     own = x[np.arange(len(x)), chosen]
     np.exp(x, out=x)
-    return own - np.log(x.sum(1))
+    return own - np.log(x @ np.ones(x.shape[1], x.dtype))
+
+
+def _errors(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Softmax of each row, less 1 at the chosen entry."""
+    np.exp(x, out=x)
+    x *= (1 / (x @ np.ones(x.shape[1], x.dtype)))[:, None]
+    x[np.arange(len(x)), chosen] -= 1
+    return x
 
 
 class RecurrentModel:
@@ -70,11 +80,16 @@ class RecurrentModel:
     def log_probability(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each target after each state."""
         kind = targets // self.width
-        out = _log_chance(states @ self.weights["class"] + self.weights["class_bias"], kind)
+        out = _log_chance(self._classes(states), kind)
         order, inner, _ = self._within(states, kind)
         out[order] += _log_chance(inner, targets[order] % self.width)
         return out
 
+    def _classes(self, states: np.ndarray) -> np.ndarray:
+        """Output layer of the classes."""
+        weights, bias = self.weights["class"], self.weights["class_bias"]
+        return _bounded(states @ weights + bias, weights, bias)
+
     def _within(self, states: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
         """(order by class, output layer of each one's class in that order, [(class, begin, end)])."""
         order = np.argsort(kind.astype(np.min_scalar_type(self.classes)), kind="stable")
@@ -84,7 +99,7 @@ class RecurrentModel:
         for c, a, b in spans:
             np.matmul(own[a:b], self.weights["word"][c], out=inner[a:b])
             inner[a:b] += self.weights["word_bias"][c]
-        return order, inner, spans
+        return order, _bounded(inner, self.weights["word"], self.weights["word_bias"]), spans
 
     def gradients(self, state: np.ndarray, given: np.ndarray, targets: np.ndarray, start: int) -> tuple[dict, tuple[np.ndarray, np.ndarray], np.ndarray]:
         """Gradients over one window (steps x lanes) and the states after it.
@@ -105,21 +120,21 @@ class RecurrentModel:
         flat, goal = after.reshape(-1, n), targets.ravel()
         kind = goal // self.width
         scale = np.float32(1 / len(goal))
-        error = _softmax(flat @ w["class"] + w["class_bias"])
-        error[np.arange(len(goal)), kind] -= 1
-        error *= scale
-        grad = {"class": flat.T @ error, "class_bias": error.sum(0)}
+        error = _errors(self._classes(flat), kind)
+        ones = np.ones(len(goal), error.dtype)
+        grad = {"class": flat.T @ error * scale, "class_bias": ones @ error * scale}
         back = error @ w["class"].T
         grad["word"], grad["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
         order, inner, spans = self._within(flat, kind)
-        error = _softmax(inner)
-        error[np.arange(len(goal)), goal[order] % self.width] -= 1
-        error *= scale
+        error = _errors(inner, goal[order] % self.width)
         own, through_word = flat[order], np.empty_like(flat)
         for c, a, b in spans:
-            grad["word"][c], grad["word_bias"][c] = own[a:b].T @ error[a:b], error[a:b].sum(0)
+            grad["word"][c], grad["word_bias"][c] = own[a:b].T @ error[a:b], ones[a:b] @ error[a:b]
             np.matmul(error[a:b], w["word"][c].T, out=through_word[a:b])
+        grad["word"] *= scale
+        grad["word_bias"] *= scale
         back[order] += through_word
+        back *= scale
         back = back.reshape(steps, lanes, n)
         into = np.empty((steps, lanes, 3 * n), np.float32)
         through = np.empty_like(into)

@@ -39,7 +39,8 @@ class FeatureTable:
 
     def write(self, entries: DataFrame, version: int) -> None:
         """Add entries (``ENTRY``'s columns); rows without a key are rejected."""
-        self._store(newest(entries.where("key is not null")), f"{self.path}/changes/version={version}")
+        typed = entries.selectExpr(*[f"cast({c} as {kind}) as {c}" for c, kind in map(str.split, ENTRY.split(", "))])
+        self._store(newest(typed.where("key is not null")), f"{self.path}/changes/version={version}")
 
     def read(self, spark: SparkSession, keys: list[str] | None = None) -> DataFrame:
         """The current entries, of all keys or of some; expired ones are included."""

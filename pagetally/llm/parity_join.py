@@ -11,6 +11,8 @@ differing shingles. Pairs that remain are compared shingle by shingle.
 Equal sets are one node from the start. Nodes are first compared with the smallest
 node they meet in a bucket, and only nodes that this leaves in different components
 are compared with each other, so large groups of near copies do not yield all pairs.
+Linked sets agree in several segments, so for that comparison each set can leave out its
+most frequent ones; texts that merely share a common passage then hardly ever meet.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import components, stored
@@ -29,7 +31,7 @@ from pagetally.llm.words import LOWER, mix, ranges, windows, word_blocks
 SKETCH_LONGS, WIDE_LONGS = 16, 256
 #: Larger buckets are also cut by the runs of keys that their nodes have in common.
 SMALL_BUCKET = 16
-PROFILE = "struct<size:long,node:long,keys:array<long>,sketch:array<long>>"
+PROFILE = "struct<size:long,node:long,keys:array<long>,surplus:array<long>,sketch:array<long>>"
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,7 +56,7 @@ class SizeBands:
             edges.append(max(edges[-1] + 1, int(edges[-1] * ratio)))
         self.edges = np.array(edges)
         most = (2 * (self.edges[1:] - 1) * (1 - s) / (1 + s) + 1e-6).astype(np.int64)
-        self.spare = 1 + most // 12
+        self.spare = 1 + most // 3
         self.segments = np.where(most, most + 1 + self.spare, 0)
         self.reach = s
 
@@ -65,13 +67,16 @@ class SizeBands:
         return [np.where(sizes > 0, own, -1), np.where((sizes > 0) & (above > own), own + 1, -1)]
 
 
-def segment_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) of all segments with shingles, for each band of each row.
+def segment_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key) of all segments with shingles, for each band of each row, and each row's surplus.
 
     Each band has a few segments more than pigeonholes are needed; a row with at most
-    that many empty segments leaves them out, any other one has keys for them too.
+    that many empty segments leaves them out, any other one has keys for them too. The
+    lowest bit of a key is that of its band's number. ``surplus[row, bit]`` says how many
+    keys beyond the first a row has in common with every set it links with in that band.
     """
     sizes = np.diff(first)
+    surplus = np.zeros((len(sizes), 2), np.int64)
     bands = SizeBands(percent, int(sizes.max(initial=1)))
     rows, keys = [], []
     for band in bands.of(sizes):
@@ -88,16 +93,17 @@ def segment_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         parity = np.bitwise_xor.reduceat(mix(hashes[at]), begin)
         row, segment = row[begin], segment[begin]
         empty = count - np.bincount(row, minlength=len(sizes))
+        surplus[own, band[own] & 1] = np.maximum(bands.spare[band[own]] - empty[own], 0)
         for r in np.flatnonzero((count > 0) & (empty > bands.spare[band])):
             gaps = np.setdiff1d(np.arange(count[r], dtype=np.uint64), segment[row == r])
             row = np.concatenate([row, np.full(len(gaps), r)])
             segment, parity = np.concatenate([segment, gaps]), np.concatenate([parity, np.zeros(len(gaps), np.uint64)])
         place = segment + (band[row].astype(np.uint64) << np.uint64(40))
         rows.append(row)
-        keys.append(mix(parity ^ mix(place + np.uint64(1))))
+        keys.append(mix(parity ^ mix(place + np.uint64(1))) & ~np.uint64(1) | band[row].astype(np.uint64) & np.uint64(1))
     rows, keys = np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.uint64), *keys])
     order = np.argsort(rows, kind="stable")
-    return rows[order], keys[order]
+    return rows[order], keys[order], surplus
 
 
 def parity_bits(hashes: np.ndarray, first: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
@@ -123,21 +129,22 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def profile(text: Column, width: int, percent: int) -> Column:
-    """struct(size, node, keys, sketch) of each text's shingle set."""
+    """struct(size, node, keys, surplus, sketch) of each text's shingle set."""
 
     @F.arrow_udf(PROFILE)
     def profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             for hashes, first in shingle_sets(column, width):
-                rows, keys = segment_keys(hashes, first, percent)
+                rows, keys, surplus = segment_keys(hashes, first, percent)
                 n = len(first) - 1
                 fields = [
                     pa.array(np.diff(first)),
                     pa.array(nodes(hashes, first)),
                     _lists(keys, np.bincount(rows, minlength=n)),
+                    _lists(surplus.ravel(), np.full(n, 2)),
                     _lists(parity_bits(hashes, first), np.full(n, SKETCH_LONGS)),
                 ]
-                yield pa.StructArray.from_arrays(fields, ["size", "node", "keys", "sketch"])
+                yield pa.StructArray.from_arrays(fields, ["size", "node", "keys", "surplus", "sketch"])
 
     return evaluated_once(profiles)(text)
 
@@ -199,7 +206,7 @@ def similar_groups(
 def _grouped_nodes(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, id, root) per distinct shingle set of (id, text): its smallest id and its component's root."""
     profiled = rows.withColumn("p", profile(F.col("text"), width, percent)).select("id", "p.*").where("size > 0")
-    grouped = profiled.groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")])
+    grouped = profiled.groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "keys", "surplus", "sketch")])
     sets = stored(grouped, "nodes")
 
     shared = stored(_with_leader(sets.select("node", F.explode("keys").alias("key"))), "buckets")
@@ -213,10 +220,9 @@ def _grouped_nodes(rows: DataFrame, width: int, percent: int) -> DataFrame:
     links = _verify(pairs.toDF("a", "b"), sets, rows, width, percent)
     labels = components(links)
 
-    parts = shared.join(labels, "node", "left").select("key", "node", F.coalesce("root", "node").alias("part"))
-    open_keys = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    left = parts.join(open_keys.select("key"), "key", "left_semi").join(sets.select("node", "size", "sketch"), "node")
-    left = stored(left, "open-buckets")
+    parts = shared.join(labels, "node", "left").select("key", "held", "node", F.coalesce("root", "node").alias("part"))
+    rare = stored(_without_surplus(_undecided(parts).join(sets.select("node", "surplus"), "node")), "rare-keys")
+    left = stored(_undecided(rare).join(sets.select("node", "size", "sketch"), "node"), "open-buckets")
     condition = F.expr(f"x.key = y.key and x.part < y.part and {_may_link('x', 'y', percent)}")
     crossing = left.alias("x").join(left.alias("y"), condition).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     more = _verify(crossing.distinct(), sets, rows, width, percent)
@@ -231,6 +237,24 @@ def _with_leader(met: DataFrame) -> DataFrame:
     return met.join(leaders.where("held > 1"), "key").select("key", "node", "leader", "held")
 
 
+def _undecided(met: DataFrame) -> DataFrame:
+    """The rows of keys whose nodes are in several components."""
+    keys = met.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return met.join(keys.select("key"), "key", "left_semi")
+
+
+def _without_surplus(met: DataFrame) -> DataFrame:
+    """Each node's keys but its most frequent ones, as many as its surplus of each band.
+
+    Two linked nodes have more keys in common than either one's surplus. In the order of
+    frequency the rarest of these stands before all that is left out, so they still meet there.
+    """
+    band = F.col("key").bitwiseAND(1)
+    place = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("held"), "key"))
+    ranked = met.withColumn("place", place).where(F.col("place") > F.get("surplus", band.cast("int")))
+    return ranked.select("key", "node", "part")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets link."""
     short = sets.select("node", "size", "sketch")

@@ -61,6 +61,37 @@ def test_similar_groups_equal_all_pairs(spark, width, percent):
     assert parity_join.similar_groups(docs.where("false"), width, percent).count() == 0
 
 
+def test_groups_among_texts_of_one_template(spark):
+    rng = random.Random(5)
+    # Made-up pages: all share half of their words, every fourth is a near copy of the one before.
+    frame, rows = [f"frame{n}" for n in range(120)], []
+    for n in range(80):
+        if n % 4 != 3:
+            own = [f"own{rng.randrange(10**6)}" for _ in range(120)]
+        else:
+            own[rng.randrange(120)] = "changed"
+        rows.append((n, " ".join(own[:60] + frame + own[60:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component) for r in parity_join.similar_groups(docs).collect()}
+    assert got == brute_groups(rows, 5, 80)
+    assert len({component for _, component in got.values()}) == 60
+
+
+def test_linked_sets_share_more_segments_than_their_surplus():
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        for size in (12, 60, 500):
+            for _ in range(40):
+                a = rng.integers(0, 2**63, size).astype(np.uint64)
+                changed = int(size * (100 - percent) / (100 + percent))
+                b = np.concatenate([a[changed:], rng.integers(0, 2**63, changed).astype(np.uint64)])
+                sets = [np.sort(a), np.sort(b)]
+                rows, keys, surplus = parity_join.segment_keys(np.concatenate(sets), np.array([0, size, 2 * size]), percent)
+                common = np.intersect1d(keys[rows == 0], keys[rows == 1])
+                bands = [bit for bit in (0, 1) if (keys & np.uint64(1) == bit).any()]
+                assert all(((common & np.uint64(1)) == bit).sum() > surplus[:, bit].max() for bit in bands)
+
+
 def test_one_copy_stays_whatever_the_keys(spark):
     # Made-up texts: a and b are near copies, the others have nothing in common.
     a, c, d, e = (" ".join(f"{name}{n}" for n in range(60)) for name in "acde")

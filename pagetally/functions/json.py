@@ -30,14 +30,19 @@ def string_struct(fields: list[str]) -> T.StructType:
 
 
 # Stands behind the text inside the array. It is only read when the text before it
-# closed everything that it opened, so no stray bracket can end the array early.
+# closed everything that it opened, so no stray bracket can end the array early. Its
+# value is a hash of the text, which the text cannot bring along itself.
 _SENTINEL = "\u0001end"
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def parse_array(text: Column, fields: list[str]) -> Column:
     """from_json of '[' + text + sentinel object + ']' as an array of string structs."""
     return F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"\\u0001end":"1"}]')),
+        F.concat(F.lit("["), text, F.lit(',{"\\u0001end":"'), _seal(text), F.lit('"}]')),
         T.ArrayType(string_struct([*fields, _SENTINEL])),
         STRICT_JSON_OPTIONS,
     )
@@ -47,7 +52,7 @@ def single_object(text: Column, parsed: Column) -> Column:
     """The one object of ``parsed`` (from ``parse_array``) when text is exactly
     one JSON object, else NULL. Pass ``parsed`` as a column computed in an
     earlier projection so the parse runs once per row."""
-    ended = F.coalesce(F.try_element_at(parsed, F.lit(2)).getField(_SENTINEL) == "1", F.lit(False))
+    ended = F.coalesce(F.try_element_at(parsed, F.lit(2)).getField(_SENTINEL) == _seal(text), F.lit(False))
     return F.when(text.rlike(_OBJECT_SHAPE) & (F.size(parsed) == 2) & ended, parsed.getItem(0))
 
 

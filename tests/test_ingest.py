@@ -177,6 +177,8 @@ def test_strict_reading_of_odd_values(spark):
         '{"request_time":"12\\n"}': "bad_time",
         '{"request_time":"1"}] junk }': "malformed",
         '{"request_time":"1"},{"request_time":"2"}': "malformed",
+        '{"request_time":"1"},{"\\u0001end":"1"}] junk }': "malformed",
+        '{"request_time":"1","\\u0001end":"1"}': None,
         '{"request_time":"1"} ': None,
         '{"request_time":"1","x":[{"y":"]"}]}': None,
     }

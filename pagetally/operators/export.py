@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.time import iso_utc_millis
 from pagetally.schemas import EVENT_FIELDS
-from pagetally.sources.tables import path_exists
+from pagetally.sources.tables import path_exists, path_uri
 
 
 def publish_events(events: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -82,4 +89,24 @@ def export_documents(documents: DataFrame, path: str, index: str = "page_counts"
         earlier = exported_documents(spark, path)
         run = (earlier.agg(F.max("run")).first()[0] or 0) + 1
         requests = requests.join(earlier.select("doc_id", "value"), ["doc_id", "value"], "left_anti")
-    requests.select("value").write.option("maxRecordsPerFile", str(max_actions)).text(f"{path}/run={run}")
+    # A task that runs again gets the same requests in the same order, so it replaces its own files.
+    dealt = requests.repartition("doc_id").sortWithinPartitions("doc_id", "value").select(F.col("value").cast("binary"))
+    write = partial(_write_requests, f"{path_uri(spark, path)}/run={run}", max_actions)
+    dealt.mapInArrow(write, "value binary").write.format("noop").mode("overwrite").save()
+
+
+def _write_requests(folder: str, max_actions: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one task's requests as files of at most ``max_actions``; yields nothing.
+
+    Spark's text writer takes milliseconds for every file it opens and moves, which is
+    most of an export with a file per document.
+    """
+    system, root = FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
+    requests = (value for batch in batches for value in batch.column(0).to_pylist())
+    for k, first in enumerate(requests):
+        name = f"{root}/part-{TaskContext.get().partitionId():05d}-{k:08d}.txt"
+        with system.open_output_stream(name, compression=None) as file:
+            for request in chain([first], islice(requests, max_actions - 1)):
+                file.write(request + b"\n")
+    yield from ()

@@ -2,6 +2,9 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from pagetally.operators import export
 from pagetally.operators.clean import route_events, write_routes
 from pagetally.plans import ingest, traffic
 
@@ -29,6 +32,16 @@ def test_bulk_files_and_rerun_replaces(spark, tables, scratch):
     assert sorted(r["count"] for r in first.collect()) == sorted(pv.values())
 
 
+def test_an_export_writes_its_bulk_requests_and_no_other_files(spark, scratch):
+    documents = spark.range(50).selectExpr("cast(id as string) doc_id", "'a b' page", "timestamp_seconds(id) window_end", "id count")
+    out = os.path.join(scratch, "a folder")
+    export.export_documents(documents, out)
+    assert len(os.listdir(os.path.join(out, "run=0"))) == 50
+    export.export_documents(documents.withColumn("count", F.expr("if(count < 3, -1L, count)")), out)
+    assert len(os.listdir(os.path.join(out, "run=1"))) == 3
+    assert export.exported_documents(spark, out).count() == 50
+
+
 def test_routes_written_split(spark, tables, scratch):
     events = ingest.land_app_log(spark, tables)
     out = os.path.join(scratch, "routes")
@@ -39,9 +52,6 @@ def test_routes_written_split(spark, tables, scratch):
 
 
 def test_written_log_records_land_again(spark, tables, scratch):
-    from pyspark.sql import functions as F
-
-    from pagetally.operators import export
     from pagetally.operators.ingest import ingest_json_events
     from pagetally.schemas import EVENT_FIELDS
 

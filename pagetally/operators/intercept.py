@@ -229,11 +229,11 @@ def keyword_what_if(messages: DataFrame, updates: DataFrame, initial: str = INIT
     )
     texts = messages.filter(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("_rows"))
     lengths = [r[0] for r in keywords.where("keyword <> ''").select(F.length("keyword")).distinct().collect()]
-    pieces = F.expr(
-        f"array_distinct(flatten(transform(array({', '.join(map(str, sorted(lengths))) or 'CAST(NULL AS INT)'}), n -> "
-        "IF(n <= length(text), transform(sequence(1, length(text) - n + 1), i -> substring(text, i, n)), "
-        "CAST(array() AS array<string>)))))"
-    )
+    # Every substring of n code points, in one pass over the text.
+    of_length = lambda n: F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))."), F.lit(1))
+    pieces = F.array_distinct(F.concat(F.array().cast("array<string>"), *[of_length(n) for n in sorted(lengths)]))
+    # A few MB of texts give many times as many substrings, so the texts are dealt over all cores.
+    texts = texts.repartition(4 * spark.sparkContext.defaultParallelism)
     held = texts.select("_rows", F.explode(pieces).alias("keyword"))
     hits = held.join(keywords.select("keyword"), "keyword", "left_semi").groupBy("keyword").agg(F.sum("_rows").alias("n_hits"))
     everything = texts.agg(F.sum("_rows").alias("n_hits")).select(F.lit("").alias("keyword"), "n_hits")

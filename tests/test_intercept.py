@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from collections import Counter
 
 from brute import active_keywords
@@ -64,3 +65,14 @@ def test_what_if(spark, tables):
     got = {r.keyword: (r.n_updates, r.n_hits) for r in plans.keyword_what_if(spark, tables).collect()}
     words = set(ups) | {"java"}
     assert got == {w: (ups.count(w), sum(1 for t in msgs if t is not None and w in t)) for w in words}
+
+
+def test_what_if_searches_long_texts_in_time_that_grows_with_their_length(spark):
+    # Made-up texts and keywords for the test.
+    filler = "ja\nv \U0001f600" * 100_000
+    msgs = spark.createDataFrame([(filler + "java",), (filler,), ("\U0001f600c",), (None,)], "text string")
+    ups = spark.createDataFrame([("v \U0001f600j",), ("\U0001f600c",), ("c",), ("\nv",), ("",)], "keyword string")
+    began = time.monotonic()
+    got = {r.keyword: r.n_hits for r in intercept.keyword_what_if(msgs, ups).collect()}
+    assert got == {"java": 1, "v \U0001f600j": 2, "\U0001f600c": 1, "c": 1, "\nv": 2, "": 3}
+    assert time.monotonic() - began < 60

@@ -221,6 +221,10 @@ def live_features(
         as_of = F.lit(writes.agg(F.max(time_col)).first()[0])
     ttl = ttl_seconds * 1_000_000
     upto = writes.filter(F.col(time_col) <= as_of)
+    if not with_expired:
+        # A key without a write in the last ttl is not live, so its history is not needed.
+        recent = upto.filter(F.unix_micros(time_col) > F.unix_micros(as_of) - F.lit(ttl))
+        upto = upto.join(recent.select(key).distinct(), key, "left_semi")
     assigned = assign_lifetimes(upto, key, time_col, ttl_seconds)
     latest = assigned.groupBy("_key").agg(F.max("_start").alias("_start"))
     live = latest if with_expired else latest.filter(F.unix_micros(as_of) < F.col("_start") + F.lit(ttl))

@@ -123,10 +123,13 @@ def user_activity_features(
     spark: SparkSession, tables_dir: str, ttl_seconds: int = features.DEFAULT_TTL_SECONDS, as_of=None
 ) -> DataFrame:
     """Per-user activity counts of 10-second arrival windows as expiring features, by way of a feature table."""
-    writes = activity_feature_writes(spark, tables_dir)
+    folder = run_folder(spark, "activity-features")
+    # Lifetimes read the writes several times; stored, the log is parsed once.
+    activity_feature_writes(spark, tables_dir).write.parquet(f"{folder}/writes")
+    writes = spark.read.parquet(f"{folder}/writes")
     live = features.live_features(
         writes, features=ACTIVITY_FEATURES, order_cols=["write_time"], ttl_seconds=ttl_seconds, as_of=as_of
     )
-    stored = FeatureTable(run_folder(spark, "activity-features"))
+    stored = FeatureTable(f"{folder}/hash")
     stored.write(live.withColumnRenamed("user_name", "key").withColumn("seq", F.lit(0)), version=0)
     return stored.read(spark).select(F.col("key").alias("user_name"), "feature", "value", "written_at", "expires_at")

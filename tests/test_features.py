@@ -80,3 +80,22 @@ def test_publish_job_against_brute_force(spark, tables):
         exp[(k, "last_page")] = last["last_page"]
     got = {(r.user_name, r.feature): r.value for r in plans.user_feature_publish_job(spark, tables).collect()}
     assert {k: v for k, v in got.items() if k[1] in ("n_points", "last_page")} == exp
+
+
+def test_live_features_follow_only_keys_that_wrote_within_the_ttl(spark, monkeypatch):
+    followed = []
+    assign = features.assign_lifetimes
+
+    def spy(writes, *args):
+        followed.extend(r[0] for r in writes.select("user_name").distinct().collect())
+        return assign(writes, *args)
+
+    monkeypatch.setattr(features, "assign_lifetimes", spy)
+    # Made-up users and writes for the test: seconds of their writes; a starts anew at 700.
+    seconds = {"a": [0, 500, 700, 1000], "b": [100, 400], "c": [300, 800], None: [1000]}
+    writes = spark.createDataFrame([(u, s) for u, at in seconds.items() for s in at], "user_name string, s long")
+    writes = writes.selectExpr("user_name", "s", "timestamp_seconds(s) write_time")
+    live = features.live_features(writes, features=["s"], ttl_seconds=600)
+    got = {r.user_name: (r.value, r.ends) for r in live.selectExpr("*", "unix_seconds(expires_at) ends").collect()}
+    assert got == {"a": ("1000", 1300)}
+    assert sorted(followed) == ["a", "c"]

@@ -92,6 +92,14 @@ def test_linked_sets_share_more_segments_than_their_surplus():
                 assert all(((common & np.uint64(1)) == bit).sum() > surplus[:, bit].max() for bit in bands)
 
 
+def test_keys_travel_once_to_find_their_leader(spark):
+    met = spark.createDataFrame([(5, 1), (3, 1), (4, 1), (3, 2), (7, 3), (6, 3)], "node long, key long")
+    led = parity_join._with_leader(met)
+    assert sorted(tuple(r) for r in led.select("key", "node", "leader", "held").collect()) == [(1, 3, 3, 3), (1, 4, 3, 3), (1, 5, 3, 3), (3, 6, 6, 2), (3, 7, 6, 2)]
+    plan = parity_join._with_leader(met)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_one_copy_stays_whatever_the_keys(spark):
     # Made-up texts: a and b are near copies, the others have nothing in common.
     a, c, d, e = (" ".join(f"{name}{n}" for n in range(60)) for name in "acde")
